@@ -61,3 +61,38 @@ def with_positions(
         .withColumn(pos_col, (F.col("_offset") + F.row_number().over(inner) - 1).cast("long"))
         .drop("_bucket", "_offset")
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    value: str,
+    out_col: str,
+    by: Sequence[str] = (),
+    bucket: Column | None = None,
+    num_buckets: int = DEFAULT_BUCKETS,
+    small_groups: bool = True,
+) -> DataFrame:
+    """Add ``out_col``: the sum of ``value`` over the rows strictly before each row in ``order``.
+
+    Same bucketing scheme as :func:`with_positions`: bucket totals give offsets, and a window
+    partitioned by bucket adds the running sum inside each bucket.
+    """
+    by = list(by)
+    if bucket is None:
+        first = order[0]
+        if not isinstance(first, str):
+            raise ValueError("give a bucket column when the first order key is an expression")
+        bucket = _quantile_buckets(df, first, num_buckets)
+    with_bucket = df.withColumn("_bucket", bucket)
+    totals = with_bucket.groupBy(*by, "_bucket").agg(F.sum(value).alias("_t"))
+    running = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_t").over(running), F.lit(0)).alias("_offset"))
+    if small_groups:
+        offsets = F.broadcast(offsets)
+    inner = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        with_bucket.join(offsets, by + ["_bucket"])
+        .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
+        .drop("_bucket", "_offset")
+    )

@@ -9,8 +9,10 @@ import pandas as pd
 
 
 def _norm(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
+    if isinstance(value, np.ndarray):
+        return [_norm(v) for v in value.tolist()]
     if isinstance(value, float) and math.isnan(value):
         return None
     if isinstance(value, (np.ndarray, list, tuple)):
