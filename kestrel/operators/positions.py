@@ -66,18 +66,20 @@ def with_positions(
 def with_running_sum(
     df: DataFrame,
     order: Sequence[Column | str],
-    value: str,
-    out_col: str,
+    values: str | Sequence[str],
+    out_cols: str | Sequence[str],
     by: Sequence[str] = (),
     bucket: Column | None = None,
     num_buckets: int = DEFAULT_BUCKETS,
     small_groups: bool = True,
 ) -> DataFrame:
-    """Add ``out_col``: the sum of ``value`` over the rows strictly before each row in ``order``.
+    """Add ``out_cols``: the sums of ``values`` over the rows strictly before each row in ``order``.
 
     Same bucketing scheme as :func:`with_positions`: bucket totals give offsets, and a window
     partitioned by bucket adds the running sum inside each bucket.
     """
+    values = [values] if isinstance(values, str) else list(values)
+    out_cols = [out_cols] if isinstance(out_cols, str) else list(out_cols)
     by = list(by)
     if bucket is None:
         first = order[0]
@@ -85,14 +87,14 @@ def with_running_sum(
             raise ValueError("give a bucket column when the first order key is an expression")
         bucket = _quantile_buckets(df, first, num_buckets)
     with_bucket = df.withColumn("_bucket", bucket)
-    totals = with_bucket.groupBy(*by, "_bucket").agg(F.sum(value).alias("_t"))
+    totals = with_bucket.groupBy(*by, "_bucket").agg(*[F.sum(v).alias(f"_t{i}") for i, v in enumerate(values)])
     running = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "_bucket", F.coalesce(F.sum("_t").over(running), F.lit(0)).alias("_offset"))
+    offsets = totals.select(*by, "_bucket", *[
+        F.coalesce(F.sum(f"_t{i}").over(running), F.lit(0)).alias(f"_o{i}") for i in range(len(values))])
     if small_groups:
         offsets = F.broadcast(offsets)
     inner = Window.partitionBy(*by, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        with_bucket.join(offsets, by + ["_bucket"])
-        .withColumn(out_col, F.col("_offset") + F.coalesce(F.sum(value).over(inner), F.lit(0)))
-        .drop("_bucket", "_offset")
-    )
+    out = with_bucket.join(offsets, by + ["_bucket"])
+    for i, (v, o) in enumerate(zip(values, out_cols)):
+        out = out.withColumn(o, F.col(f"_o{i}") + F.coalesce(F.sum(v).over(inner), F.lit(0)))
+    return out.drop("_bucket", *[f"_o{i}" for i in range(len(values))])

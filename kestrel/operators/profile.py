@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.functions.stats import bias_adjusted_skew, pearson, sample_std
+from kestrel.functions.stats import bias_adjusted_skew, sample_std
 from kestrel.operators.quantiles import exact_quantiles
 
 
@@ -69,18 +69,23 @@ def level_frequencies(df: DataFrame, columns: Sequence[str], rank_levels: bool =
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson r for every pair (a before b), over rows where both are non-null, in one aggregate."""
+    """Pearson r for every pair (a before b), over rows where both are non-null.
+
+    Each row is expanded to one ``(pair, a, b)`` row per complete pair and aggregated per pair, so the
+    aggregate stays small however many columns there are.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"n{k}"), pearson(a, b).alias(f"r{k}")]
-    wide = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").alias("n"), F.col(f"r{k}").alias("r"))
-        for k, (a, b) in enumerate(pairs)
+    cast = df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+    cells = F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.when(F.col(b).isNotNull(), F.col(a)).alias("a"), F.when(F.col(a).isNotNull(), F.col(b)).alias("b"))
+        for a, b in pairs
     ])
-    return wide.select(F.explode(rows).alias("p")).select("p.*")
+    long = cast.select(F.explode(cells).alias("p")).select("p.*")
+    return long.groupBy("col_a", "col_b").agg(
+        F.count("a").alias("n"),
+        F.when((F.count("a") >= 2) & (F.stddev_pop("a") > 0) & (F.stddev_pop("b") > 0), F.corr("a", "b")).alias("r"),
+    )
 
 
 def _bin_index(value: Column, lo: Column, width: Column, bins: int) -> Column:
