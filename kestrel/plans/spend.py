@@ -8,6 +8,7 @@ compare them with the held-out sales channel.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -181,3 +182,184 @@ PAIR_DENSITY_SQL = (
         for i, a in enumerate(LOG_COLUMNS) for b in LOG_COLUMNS[i + 1:]
     )
 )
+
+
+SEGMENT_COUNTS = list(range(2, 8))
+DIMENSIONS = ["Dimension 1", "Dimension 2", "Dimension 3", "Dimension 4", "Dimension 5", "Dimension 6"]
+
+
+def pca_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log spend of valid customers that are not Tukey outliers (flagged in at least one column)."""
+    logs = spend_log_table(spark, base_dir)
+    flagged = flag_outliers(logs, tukey_fences(logs))
+    return flagged.where(F.col("n_flags") == 0).select("customer_id", *LOG_COLUMNS)
+
+
+def fit_spend_pca(spark: SparkSession, base_dir: str):
+    """Means, eigenvalues and signed unit loadings of the centred, unscaled log spend."""
+    from kestrel.ml.pca import covariance, principal_components
+
+    inputs = pca_inputs(spark, base_dir).cache()
+    means, cov, _ = covariance(inputs, LOG_COLUMNS)
+    values, vectors = principal_components(cov)
+    return inputs, means, values, vectors
+
+
+def spend_pca(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Explained variance ratio (4 places, half to even) and loadings of each principal component."""
+    _, _, values, vectors = fit_spend_pca(spark, base_dir)
+    total = float(values.sum())
+    rows = [(DIMENSIONS[i], float(values[i] / total), *[float(x) for x in vectors[i]]) for i in range(len(values))]
+    names = [c[len("log_"):] for c in LOG_COLUMNS]
+    schema = "dimension string, _ratio double, " + ", ".join(f"{c} double" for c in names)
+    out = spark.createDataFrame(rows, schema)
+    return out.select("dimension", F.bround("_ratio", 4).alias("variance_ratio"), *names)
+
+
+def projection_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs, means, _, vectors = fit_spend_pca(spark, base_dir)
+    dims = []
+    for k in range(2):
+        expr = F.lit(0.0)
+        for c, m, w in zip(LOG_COLUMNS, means, vectors[k]):
+            expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
+        dims.append(expr.alias(f"dim{k + 1}"))
+    return inputs.select("customer_id", *dims)
+
+
+def spend_pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First two principal coordinates of each non-outlier customer's centred log spend."""
+    return projection_frame(spark, base_dir)
+
+
+def _silhouette_points(df: DataFrame, label_cols: list[str]) -> DataFrame:
+    return df.select(F.col("customer_id").alias("id"), F.array("dim1", "dim2").alias("features"),
+                     F.array(*[F.col(c).cast("int") for c in label_cols]).alias("labels"))
+
+
+def segment_model(spark: SparkSession, base_dir: str, ks=None):
+    """Fit mixtures for every k, score each by silhouette and pick k (smaller k wins ties).
+
+    Returns the labelled projection, the chosen k, the silhouette table rows and the ordered means.
+    """
+    from kestrel.ml.mixture import assign_components, fit_diagonal_mixtures
+    from kestrel.operators.silhouette import mean_silhouette
+
+    ks = list(ks or SEGMENT_COUNTS)
+    proj = projection_frame(spark, base_dir).cache()
+    models = fit_diagonal_mixtures(proj, ["dim1", "dim2"], ks)
+    labelled = assign_components(proj, ["dim1", "dim2"], models)
+    relabel = {}
+    for k in ks:
+        order = np.argsort(models[k]["mu"][:, 0], kind="stable")
+        relabel[k] = {int(old): new for new, old in enumerate(order)}
+        mapping = F.create_map(*[F.lit(x) for pair in relabel[k].items() for x in pair])
+        labelled = labelled.withColumn(f"component_{k}", mapping[F.col(f"component_{k}")])
+    labelled = labelled.cache()
+    scores = mean_silhouette(_silhouette_points(labelled, [f"component_{k}" for k in ks]), len(ks)).collect()
+    table = sorted(((ks[r["labeling"]], r["silhouette"]) for r in scores), key=lambda t: t[0])
+    best_k = max(table, key=lambda t: (t[1], -t[0]))[0]
+    means = {k: models[k]["mu"][[old for old, _ in sorted(relabel[k].items(), key=lambda t: t[1])]] for k in ks}
+    return labelled, best_k, table, means
+
+
+def spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's segment under the mixture whose segment count has the best silhouette."""
+    labelled, best_k, _, _ = segment_model(spark, base_dir)
+    return labelled.select("customer_id", F.lit(best_k).alias("k"), F.col(f"component_{best_k}").alias("segment"))
+
+
+def run_spend_segments(spark: SparkSession, base_dir: str, out_dir: str) -> int:
+    """Write the segments, the silhouette per k table and the mixture means per segment."""
+    labelled, best_k, table, means = segment_model(spark, base_dir)
+    write_parquet(labelled.select("customer_id", F.lit(best_k).alias("k"),
+                                  F.col(f"component_{best_k}").alias("segment")), f"{out_dir}/segments")
+    write_parquet(spark.createDataFrame(table, "k int, silhouette double"), f"{out_dir}/silhouette_by_k")
+    rows = [(k, s, float(m[0]), float(m[1])) for k, mu in means.items() for s, m in enumerate(mu)]
+    write_parquet(spark.createDataFrame(rows, "k int, segment int, dim1 double, dim2 double"), f"{out_dir}/mixture_means")
+    return best_k
+
+
+def spend_segment_centres(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Segment centres mapped back to spend units, beside the overall average customer."""
+    _, means_log, _, vectors = fit_spend_pca(spark, base_dir)
+    _, best_k, _, means = segment_model(spark, base_dir)
+    rows = []
+    for s, (d1, d2) in enumerate(means[best_k]):
+        logs = means_log + d1 * vectors[0] + d2 * vectors[1]
+        rows.append((f"Segment {s}", *[float(np.exp(v)) for v in logs]))
+    centres = spark.createDataFrame(rows, "segment string, " + ", ".join(f"{c} double" for c in SPEND_COLUMNS))
+    average = spend_customers(spark, base_dir).agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in SPEND_COLUMNS]) \
+        .select(F.lit("Average").alias("segment"), *SPEND_COLUMNS)
+    return centres.unionByName(average).select("segment", *[F.bround(c, 0).alias(c) for c in SPEND_COLUMNS])
+
+
+def spend_channel_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Silhouette of the held-out sales channel as a grouping of the projected customers."""
+    from kestrel.operators.silhouette import mean_silhouette
+
+    proj = projection_frame(spark, base_dir)
+    labels = spend_customers(spark, base_dir).select("customer_id", "Channel")
+    points = _silhouette_points(proj.join(labels, "customer_id"), ["Channel"])
+    return mean_silhouette(points, 1).select("n", "silhouette")
+
+
+def spend_segment_channel_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per (segment, channel), the share within the segment and the majority channel."""
+    from pyspark.sql import Window
+
+    segments = spend_segments(spark, base_dir)
+    labels = spend_customers(spark, base_dir).select("customer_id", "Channel")
+    counts = segments.join(labels, "customer_id").groupBy("segment", "Channel").agg(F.count(F.lit(1)).alias("n"))
+    seg = Window.partitionBy("segment")
+    ranked = Window.partitionBy("segment").orderBy(F.desc("n"), F.asc("Channel"))
+    return counts.select("segment", "Channel", "n", (F.col("n") / F.sum("n").over(seg)).alias("share"),
+                         (F.row_number().over(ranked) == 1).alias("majority"))
+
+
+def spend_tracked_customers(spark: SparkSession, base_dir: str, ids: list[int]) -> DataFrame:
+    """Follow the listed customers (in list order, repeats allowed) through the segmentation steps."""
+    raw = read_table(spark, base_dir, "wholesale_spend")
+    wanted = spark.createDataFrame([(i + 1, int(c)) for i, c in enumerate(ids)], "pos int, customer_id long")
+    logs = spend_log_table(spark, base_dir)
+    flagged = flag_outliers(logs, tukey_fences(logs)).select("customer_id", "n_flags")
+    proj = projection_frame(spark, base_dir)
+    base = F.broadcast(wanted).join(raw, "customer_id")
+    return (
+        base.join(flagged, "customer_id", "left")
+        .join(proj, "customer_id", "left")
+        .select(
+            "pos", "customer_id", F.array(*[F.col(c) for c in SPEND_COLUMNS]).alias("raw"),
+            _valid_condition().alias("valid"),
+            F.when(_valid_condition(), F.coalesce(F.col("n_flags"), F.lit(0))).cast("int").alias("n_flags"),
+            "dim1", "dim2",
+        )
+    )
+
+
+def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """R squared of a regression tree predicting each spend column from the other five."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from kestrel.operators.splits import _uniform_positions
+
+    valid = spend_customers(spark, base_dir).select("customer_id", *[F.col(c).cast("double").alias(c) for c in SPEND_COLUMNS])
+    n = valid.count()
+    n_test = -(-n // 4)
+    ranked = _uniform_positions(valid, "customer_id", f"relevance-{seed}", [], "_pos")
+    data = ranked.withColumn("_test", F.col("_pos") < n_test).cache()
+    rows = []
+    for target in SPEND_COLUMNS:
+        others = [c for c in SPEND_COLUMNS if c != target]
+        assembled = VectorAssembler(inputCols=others, outputCol="_x").transform(data)
+        train, test = assembled.where(~F.col("_test")), assembled.where(F.col("_test"))
+        model = DecisionTreeRegressor(featuresCol="_x", labelCol=target, maxDepth=30, maxBins=256, seed=seed).fit(train)
+        scored = model.transform(test)
+        mean = scored.agg(F.avg(target)).first()[0]
+        agg = scored.agg(F.sum(F.pow(F.col(target) - F.col("prediction"), 2)).alias("rss"),
+                         F.sum(F.pow(F.col(target) - F.lit(mean), 2)).alias("tss")).first()
+        r2 = None if not agg["tss"] else 1 - agg["rss"] / agg["tss"]
+        rows.append((target, n - n_test, n_test, r2))
+    data.unpersist()
+    return spark.createDataFrame(rows, "target string, n_train long, n_test long, r2 double")
