@@ -188,26 +188,40 @@ SEGMENT_COUNTS = list(range(2, 8))
 DIMENSIONS = ["Dimension 1", "Dimension 2", "Dimension 3", "Dimension 4", "Dimension 5", "Dimension 6"]
 
 
-def pca_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Log spend of valid customers that are not Tukey outliers (flagged in at least one column)."""
-    logs = spend_log_table(spark, base_dir)
-    flagged = flag_outliers(logs, tukey_fences(logs))
-    return flagged.where(F.col("n_flags") == 0).select("customer_id", *LOG_COLUMNS)
+class SpendFit:
+    """The fitted segmentation chain of one input folder: fences, PCA and the projection.
+
+    Each step is fitted once and shared by the queries built on it; the fitted state is a handful of
+    numbers (fences, means, a 6 x 6 basis), and the projected rows stay a lazy, cached DataFrame.
+    """
 
+    def __init__(self, spark: SparkSession, base_dir: str):
+        from kestrel.ml.pca import covariance, principal_components
 
-def fit_spend_pca(spark: SparkSession, base_dir: str):
-    """Means, eigenvalues and signed unit loadings of the centred, unscaled log spend."""
-    from kestrel.ml.pca import covariance, principal_components
+        self.spark, self.base_dir = spark, base_dir
+        logs = spend_log_table(spark, base_dir).cache()
+        self.fences = tukey_fences(logs)
+        self.flagged = flag_outliers(logs, self.fences)
+        self.inputs = self.flagged.where(F.col("n_flags") == 0).select("customer_id", *LOG_COLUMNS).cache()
+        self.means, cov, _ = covariance(self.inputs, LOG_COLUMNS)
+        self.values, self.vectors = principal_components(cov)
+        dims = []
+        for k in range(2):
+            expr = F.lit(0.0)
+            for c, m, w in zip(LOG_COLUMNS, self.means, self.vectors[k]):
+                expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
+            dims.append(expr.alias(f"dim{k + 1}"))
+        self.projection = self.inputs.select("customer_id", *dims).cache()
 
-    inputs = pca_inputs(spark, base_dir).cache()
-    means, cov, _ = covariance(inputs, LOG_COLUMNS)
-    values, vectors = principal_components(cov)
-    return inputs, means, values, vectors
+
+def fit_spend_pca(spark: SparkSession, base_dir: str) -> SpendFit:
+    return SpendFit(spark, base_dir)
 
 
 def spend_pca(spark: SparkSession, base_dir: str) -> DataFrame:
     """Explained variance ratio (4 places, half to even) and loadings of each principal component."""
-    _, _, values, vectors = fit_spend_pca(spark, base_dir)
+    fit = fit_spend_pca(spark, base_dir)
+    values, vectors = fit.values, fit.vectors
     total = float(values.sum())
     rows = [(DIMENSIONS[i], float(values[i] / total), *[float(x) for x in vectors[i]]) for i in range(len(values))]
     names = [c[len("log_"):] for c in LOG_COLUMNS]
@@ -217,14 +231,7 @@ def spend_pca(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def projection_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    inputs, means, _, vectors = fit_spend_pca(spark, base_dir)
-    dims = []
-    for k in range(2):
-        expr = F.lit(0.0)
-        for c, m, w in zip(LOG_COLUMNS, means, vectors[k]):
-            expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
-        dims.append(expr.alias(f"dim{k + 1}"))
-    return inputs.select("customer_id", *dims)
+    return fit_spend_pca(spark, base_dir).projection
 
 
 def spend_pca_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,7 +244,7 @@ def _silhouette_points(df: DataFrame, label_cols: list[str]) -> DataFrame:
                      F.array(*[F.col(c).cast("int") for c in label_cols]).alias("labels"))
 
 
-def segment_model(spark: SparkSession, base_dir: str, ks=None):
+def segment_model(spark: SparkSession, base_dir: str, ks=None, fit: SpendFit | None = None):
     """Fit mixtures for every k, score each by silhouette and pick k (smaller k wins ties).
 
     Returns the labelled projection, the chosen k, the silhouette table rows and the ordered means.
@@ -246,7 +253,7 @@ def segment_model(spark: SparkSession, base_dir: str, ks=None):
     from kestrel.operators.silhouette import mean_silhouette
 
     ks = list(ks or SEGMENT_COUNTS)
-    proj = projection_frame(spark, base_dir).cache()
+    proj = (fit or fit_spend_pca(spark, base_dir)).projection
     models = fit_diagonal_mixtures(proj, ["dim1", "dim2"], ks)
     labelled = assign_components(proj, ["dim1", "dim2"], models)
     relabel = {}
@@ -282,8 +289,9 @@ def run_spend_segments(spark: SparkSession, base_dir: str, out_dir: str) -> int:
 
 def spend_segment_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment centres mapped back to spend units, beside the overall average customer."""
-    _, means_log, _, vectors = fit_spend_pca(spark, base_dir)
-    _, best_k, _, means = segment_model(spark, base_dir)
+    fit = fit_spend_pca(spark, base_dir)
+    means_log, vectors = fit.means, fit.vectors
+    _, best_k, _, means = segment_model(spark, base_dir, fit=fit)
     rows = []
     for s, (d1, d2) in enumerate(means[best_k]):
         logs = means_log + d1 * vectors[0] + d2 * vectors[1]
@@ -321,9 +329,9 @@ def spend_tracked_customers(spark: SparkSession, base_dir: str, ids: list[int])
     """Follow the listed customers (in list order, repeats allowed) through the segmentation steps."""
     raw = read_table(spark, base_dir, "wholesale_spend")
     wanted = spark.createDataFrame([(i + 1, int(c)) for i, c in enumerate(ids)], "pos int, customer_id long")
-    logs = spend_log_table(spark, base_dir)
-    flagged = flag_outliers(logs, tukey_fences(logs)).select("customer_id", "n_flags")
-    proj = projection_frame(spark, base_dir)
+    fit = fit_spend_pca(spark, base_dir)
+    flagged = fit.flagged.select("customer_id", "n_flags")
+    proj = fit.projection
     base = F.broadcast(wanted).join(raw, "customer_id")
     return (
         base.join(flagged, "customer_id", "left")
