@@ -142,3 +142,31 @@ def test_covariance_equals_numpy(spark):
     values, vectors = principal_components(cov)
     assert np.all(np.diff(values) <= 0)
     assert F is not None
+
+
+def test_newton_logistic_reaches_the_penalised_optimum(spark):
+    from kestrel.ml.logistic import fit_logistic_models
+
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 3))
+    y = (x @ [1.0, -2.0, 0.5] + rng.normal(size=300) > 0).astype(int)
+    folds = np.arange(300) % 3 + 1
+    df = spark.createDataFrame([([float(v) for v in r], int(t), int(f)) for r, t, f in zip(x, y, folds)],
+                               "features array<double>, label int, fold int")
+    specs = [(0.5, None), (10.0, 2)]
+    betas = fit_logistic_models(df, specs)
+    for (c, hold), beta in zip(specs, betas):
+        use = folds != hold if hold is not None else np.ones(300, dtype=bool)
+        xb = np.column_stack([np.ones(use.sum()), x[use]])
+        p = 1 / (1 + np.exp(-(xb @ beta)))
+        grad = xb.T @ (p - y[use]) + np.r_[0.0, beta[1:]] / c
+        assert np.max(np.abs(grad)) < 1e-6
+
+
+def test_student_tuning_reports_each_strength_once(spark, small_dir):
+    out = students.student_logistic_tuning(spark, small_dir).toPandas()
+    search = out[out["stage"] == "search"]
+    assert sorted(search["c"]) == sorted(students.C_GRID)
+    assert search["best"].sum() == 1
+    final = out[out["stage"] == "final"].iloc[0]
+    assert final["c"] == search[search["best"]]["c"].iloc[0]
