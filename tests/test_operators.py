@@ -146,3 +146,30 @@ def test_array_features_unaffected_by_null_filter(spark):
     df = spark.createDataFrame([(1, [1.0, None]), (2, [1.0, 2.0])], "id long, f array<double>")
     kept = df.where(F.size(F.filter("f", lambda x: x.isNull())) == 0).collect()
     assert [r["id"] for r in kept] == [2]
+
+
+def test_smote_reaches_parity_on_segments_between_minority_neighbours(spark):
+    from kestrel.operators.resample import smote, tomek_links
+
+    rng = np.random.default_rng(11)
+    major = rng.normal(0, 1, (60, 2))
+    minor = rng.normal(2, 0.5, (13, 2))
+    rows = [(i, [float(a), float(b)], 0) for i, (a, b) in enumerate(major)]
+    rows += [(100 + i, [float(a), float(b)], 1) for i, (a, b) in enumerate(minor)]
+    df = spark.createDataFrame(rows, "sample_id long, features array<double>, label int")
+    out = smote(df, k=5, seed=3).toPandas()
+    assert (out["label"] == 0).sum() == (out["label"] == 1).sum() == 60
+    synth = out[out["is_synthetic"]]
+    assert synth["sample_id"].is_unique and (synth["sample_id"] < 0).all()
+    feats = {r[0]: np.array(r[1]) for r in rows}
+    for _, r in synth.iterrows():
+        x, nb, new = feats[r["parent_id"]], feats[r["neighbour_id"]], np.array(r["features"])
+        d = np.sqrt(((minor - (x - np.array([0, 0]))) ** 2).sum(1))
+        assert r["neighbour_id"] >= 100 and r["neighbour_id"] != r["parent_id"]
+        gap = (new - x) / (nb - x)
+        assert np.allclose(gap, gap[0]) and 0 <= gap[0] < 1
+        assert len(d) == 13
+    counts = synth.groupby("parent_id").size()
+    assert counts.max() - counts.min() <= 1
+    links = tomek_links(df).toPandas()
+    assert (links["label_a"] != links["label_b"]).all()
