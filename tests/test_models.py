@@ -170,3 +170,19 @@ def test_student_tuning_reports_each_strength_once(spark, small_dir):
     assert search["best"].sum() == 1
     final = out[out["stage"] == "final"].iloc[0]
     assert final["c"] == search[search["best"]]["c"].iloc[0]
+
+
+def test_fold_grams_equal_numpy_sums(spark):
+    from kestrel.plans.claims_models import fold_grams
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(90, 4))
+    y = rng.normal(size=90)
+    folds = np.arange(90) % 3 + 1
+    df = spark.createDataFrame([([float(v) for v in r], float(t), int(f)) for r, t, f in zip(x, y, folds)],
+                               "features array<double>, target double, fold int").repartition(5)
+    grams = fold_grams(df, 4)
+    for f in (1, 2, 3):
+        xb = np.column_stack([np.ones((folds == f).sum()), x[folds == f]])
+        want = np.concatenate([(xb.T @ xb).ravel(), xb.T @ y[folds == f], xb.sum(0), [y[folds == f] @ y[folds == f]]])
+        assert np.allclose(grams[f], want)
