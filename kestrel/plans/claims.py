@@ -116,7 +116,10 @@ def claims_correlated_pairs(spark: SparkSession, base_dir: str, threshold: float
 
 def _level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column and non-null raw value: row counts in the kept training and scoring claims."""
-    train, test = kept_claims(spark, base_dir)
+    return level_counts_from(*kept_claims(spark, base_dir))
+
+
+def level_counts_from(train: DataFrame, test: DataFrame) -> DataFrame:
     long = profile.long_values(train, CLAIM_CATEGORICALS, value_type="string", value="level").withColumn(
         "_train", F.lit(1)).unionByName(
         profile.long_values(test, CLAIM_CATEGORICALS, value_type="string", value="level").withColumn("_train", F.lit(0)))
@@ -141,8 +144,13 @@ def claims_level_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     at most 1% become 'rare'; a resulting level seen in only one of the two tables becomes null.
     All work is on the (column, level) count table, which is bounded by the number of levels.
     """
-    train_rows = kept_train(spark, base_dir).count()
-    counts = _level_counts(spark, base_dir)
+    return level_plan_from(*kept_claims(spark, base_dir))
+
+
+def level_plan_from(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The cleaning plan from kept training and scoring claims (see :func:`claims_level_plan`)."""
+    train_rows = train.count()
+    counts = level_counts_from(train, test)
     share = F.col("train_count") / F.lit(float(train_rows))
     by_column = Window.partitionBy("column")
     planned = counts.withColumn("dropped", F.max(share).over(by_column) > NEAR_CONSTANT_SHARE).withColumn(
@@ -176,9 +184,10 @@ def claims_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[s
     The plan is a few thousand (column, level) rows, collected once; each indicator is an ``isin``
     over the raw levels that map to it, so encoding is a single projection.
     """
-    plan_rows = claims_level_plan(spark, base_dir).where(~F.col("dropped") & F.col("cleaned").isNotNull()).collect()
-    indicators, names = design_layout(plan_rows)
     train, test = kept_claims(spark, base_dir)
+    train, test = train.cache(), test.cache()
+    plan_rows = level_plan_from(train, test).where(~F.col("dropped") & F.col("cleaned").isNotNull()).collect()
+    indicators, names = design_layout(plan_rows)
     entries = [F.col(c).isin(raws).cast("double") for c, _, raws in indicators]
     entries = [F.coalesce(e, F.lit(0.0)) for e in entries] + [F.col(c) for c in KEPT_CONTINUOUS]
     feats = F.array(*entries).alias("features")

@@ -346,7 +346,12 @@ def spend_tracked_customers(spark: SparkSession, base_dir: str, ids: list[int])
 
 
 def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """R squared of a regression tree predicting each spend column from the other five."""
+    """R squared of a regression tree predicting each spend column from the other five.
+
+    The six trees are independent and are trained concurrently as separate Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import DecisionTreeRegressor
 
@@ -357,8 +362,8 @@ def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42)
     n_test = -(-n // 4)
     ranked = _uniform_positions(valid, "customer_id", f"relevance-{seed}", [], "_pos")
     data = ranked.withColumn("_test", F.col("_pos") < n_test).cache()
-    rows = []
-    for target in SPEND_COLUMNS:
+
+    def one(target: str) -> tuple:
         others = [c for c in SPEND_COLUMNS if c != target]
         assembled = VectorAssembler(inputCols=others, outputCol="_x").transform(data)
         train, test = assembled.where(~F.col("_test")), assembled.where(F.col("_test"))
@@ -368,6 +373,9 @@ def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42)
         agg = scored.agg(F.sum(F.pow(F.col(target) - F.col("prediction"), 2)).alias("rss"),
                          F.sum(F.pow(F.col(target) - F.lit(mean), 2)).alias("tss")).first()
         r2 = None if not agg["tss"] else 1 - agg["rss"] / agg["tss"]
-        rows.append((target, n - n_test, n_test, r2))
+        return (target, n - n_test, n_test, r2)
+
+    with ThreadPoolExecutor(max_workers=len(SPEND_COLUMNS)) as pool:
+        rows = list(pool.map(one, SPEND_COLUMNS))
     data.unpersist()
     return spark.createDataFrame(rows, "target string, n_train long, n_test long, r2 double")

@@ -67,3 +67,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used before iterative work (boosting rounds, many fits on one resampled table) so every pass
+    plans against a plain scan, and a lost executor re-reads the checkpoint instead of replaying
+    the whole lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -186,3 +186,40 @@ def test_fold_grams_equal_numpy_sums(spark):
         xb = np.column_stack([np.ones((folds == f).sum()), x[folds == f]])
         want = np.concatenate([(xb.T @ xb).ravel(), xb.T @ y[folds == f], xb.sum(0), [y[folds == f] @ y[folds == f]]])
         assert np.allclose(grams[f], want)
+
+
+def test_adaboost_learns_a_planted_threshold(spark):
+    from kestrel.ml.adaboost import fit_adaboost, predict_adaboost
+
+    rng = np.random.default_rng(13)
+    x = rng.uniform(0, 1, size=(400, 3))
+    y = ((x[:, 1] > 0.6) | (x[:, 2] > 0.9)).astype(int)
+    rows = [(g, [float(v) for v in r], int(t)) for g in (1, 2) for r, t in zip(x, y)]
+    df = spark.createDataFrame(rows, "group int, features array<double>, label int")
+    models = fit_adaboost(df, rounds=10)
+    assert models[1][0][0] == 1
+    scored = predict_adaboost(df, models).toPandas()
+    assert (scored["prediction"] == scored["label"]).mean() > 0.95
+
+
+def test_campaign_cross_validation_reports_every_fold(spark, small_dir):
+    from kestrel.plans.campaign_models import campaign_model_cv_auc
+
+    out = campaign_model_cv_auc(spark, small_dir, models=["adaboost", "knn"]).toPandas()
+    for model in ("adaboost", "knn"):
+        rows = out[out["model"] == model]
+        assert sorted(rows["fold"]) == list(range(0, 11))
+        assert rows["auc"].dropna().between(0, 1).all()
+        folds = rows[rows["fold"] > 0]["auc"].dropna()
+        assert rows[rows["fold"] == 0]["auc"].iloc[0] == pytest.approx(folds.mean())
+
+
+def test_held_out_fold_is_never_resampled(spark, small_dir):
+    from kestrel.plans.campaign_models import cv_inputs
+
+    held, balanced = cv_inputs(spark, small_dir)
+    real = balanced.where(~F.col("is_synthetic")).select("group", "sample_id").toPandas()
+    folds = dict(held.select("call_id", "fold").toPandas().values)
+    assert all(folds[s] != g for g, s in real.values)
+    synth = balanced.where(F.col("is_synthetic")).select("group", "parent_id", "neighbour_id").toPandas()
+    assert all(folds[p] != g and folds[n] != g for g, p, n in synth.values)

@@ -173,3 +173,21 @@ def test_smote_reaches_parity_on_segments_between_minority_neighbours(spark):
     assert counts.max() - counts.min() <= 1
     links = tomek_links(df).toPandas()
     assert (links["label_a"] != links["label_b"]).all()
+
+
+def test_grouped_smote_equals_separate_runs(spark):
+    from kestrel.operators.resample import smote_tomek
+
+    rng = np.random.default_rng(12)
+    rows = []
+    for g in (1, 2):
+        for i in range(40):
+            lab = int(i % 5 == 0)
+            rows.append((g, g * 1000 + i, [float(v) for v in rng.normal(lab * 1.5, 1, 2)], lab))
+    df = spark.createDataFrame(rows, "g long, sample_id long, features array<double>, label int")
+    together = smote_tomek(df, k=3, seed=2, group="g").toPandas()
+    for g in (1, 2):
+        alone = smote_tomek(df.where(F.col("g") == g).drop("g"), k=3, seed=2).toPandas()
+        mine = together[together["g"] == g].drop(columns=["g"])
+        key = lambda t: sorted(zip(t["sample_id"], t["label"], t["is_synthetic"]))
+        assert key(mine) == key(alone)
