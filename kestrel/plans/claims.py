@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import bias_adjusted_skew, sample_std
 from kestrel.operators import profile, splits
 from kestrel.sources.schemas import CLAIM_CATEGORICALS, CLAIM_CONTINUOUS
+from kestrel.session import materialize
 from kestrel.sources.tables import read_table, write_parquet
 
 LOSS_SHIFT = 200.0
@@ -184,8 +185,7 @@ def claims_design(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[s
     The plan is a few thousand (column, level) rows, collected once; each indicator is an ``isin``
     over the raw levels that map to it, so encoding is a single projection.
     """
-    train, test = kept_claims(spark, base_dir)
-    train, test = train.cache(), test.cache()
+    train, test = (materialize(t) for t in kept_claims(spark, base_dir))
     plan_rows = level_plan_from(train, test).where(~F.col("dropped") & F.col("cleaned").isNotNull()).collect()
     indicators, names = design_layout(plan_rows)
     entries = [F.col(c).isin(raws).cast("double") for c, _, raws in indicators]

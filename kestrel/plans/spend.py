@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import profile
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.sources.schemas import SPEND_COLUMNS
+from kestrel.session import materialize
 from kestrel.sources.tables import read_table, write_parquet
 
 LOG_COLUMNS = [f"log_{c.lower()}" for c in SPEND_COLUMNS]
@@ -199,7 +200,7 @@ class SpendFit:
         from kestrel.ml.pca import covariance, principal_components
 
         self.spark, self.base_dir = spark, base_dir
-        logs = spend_log_table(spark, base_dir).cache()
+        logs = materialize(spend_log_table(spark, base_dir))
         self.fences = tukey_fences(logs)
         self.flagged = flag_outliers(logs, self.fences)
         self.inputs = self.flagged.where(F.col("n_flags") == 0).select("customer_id", *LOG_COLUMNS).cache()
@@ -211,7 +212,7 @@ class SpendFit:
             for c, m, w in zip(LOG_COLUMNS, self.means, self.vectors[k]):
                 expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
             dims.append(expr.alias(f"dim{k + 1}"))
-        self.projection = self.inputs.select("customer_id", *dims).cache()
+        self.projection = materialize(self.inputs.select("customer_id", *dims))
 
 
 def fit_spend_pca(spark: SparkSession, base_dir: str) -> SpendFit:

@@ -223,3 +223,33 @@ def test_held_out_fold_is_never_resampled(spark, small_dir):
     assert all(folds[s] != g for g, s in real.values)
     synth = balanced.where(F.col("is_synthetic")).select("group", "parent_id", "neighbour_id").toPandas()
     assert all(folds[p] != g and folds[n] != g for g, p, n in synth.values)
+
+
+def test_boosting_loss_falls_and_stops_early(spark):
+    from kestrel.ml.boosting import BoostingParams, fair_objective, fit_boosting, mae_after_exp, predict_boosting
+
+    rng = np.random.default_rng(21)
+    x = rng.uniform(0, 1, size=(600, 3))
+    y = 1.0 + 2.0 * x[:, 0] + 0.5 * (x[:, 1] > 0.5) + rng.normal(scale=0.05, size=600)
+    rows = [(g, i, [float(v) for v in x[i]], float(y[i]), bool(i % 5 == g)) for g in (0, 1) for i in range(600)]
+    df = spark.createDataFrame(rows, "group int, row_id long, features array<double>, label double, is_eval boolean")
+    params = BoostingParams(rounds=40, learning_rate=0.3, max_depth=3, patience=5, base_score=float(y.mean()))
+    trees, model = fit_boosting(df, params, fair_objective(0.7), mae_after_exp)
+    for g in (0, 1):
+        hist = model["info"][g]["history"]
+        assert hist[-1] < hist[0] / 3
+        assert len(trees[g]) == model["info"][g]["best_round"]
+    scored = predict_boosting(df.where(F.col("is_eval")), trees, model).toPandas()
+    assert np.mean(np.abs(scored["prediction"] - scored["label"])) < 0.15
+
+
+def test_fold_ensemble_scores_exactly_the_test_ids(spark, small_dir):
+    from kestrel.plans.claims import claims_ingest
+    from kestrel.plans.claims_models import claims_fold_ensemble
+
+    submission, per_fold = claims_fold_ensemble(spark, small_dir, rounds=3, patience=2)
+    got = submission.toPandas()
+    ids = claims_ingest(spark, small_dir).where(F.col("source") == "test").toPandas()["id"]
+    assert sorted(got["id"]) == sorted(ids)
+    assert (got["loss"] > -200).all()
+    assert per_fold.count() == 10
