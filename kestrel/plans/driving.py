@@ -130,41 +130,60 @@ def run_trial_log_export(spark: SparkSession, base_dir: str, out_dir: str) -> st
     return write_csv(ordered, f"{out_dir}/trial_logs", partition_by=["mode"])
 
 
-def action_values_from(steps: DataFrame) -> DataFrame:
-    """Action values of learning runs from clean steps.
+VALUE_KEY = ["run_id", *STATE, "action"]
+
+
+def value_updates(steps: DataFrame) -> DataFrame:
+    """Per (run, state, action) of learning runs, the effect of the given steps on its value.
 
-    ``Q <- (1 - alpha) Q + alpha * reward`` applied in step order from 0 equals
-    ``sum_j alpha_j r_j prod_{i > j} (1 - alpha_i)`` over the steps of one (run, state, action).
-    The later-steps product is a suffix sum of ``ln|1 - alpha|`` (with counts of zero and negative
-    factors), computed bucket by bucket so a long run never lands in one task.
+    ``Q <- (1 - alpha) Q + alpha * reward`` applied in step order maps a start value ``q0`` to
+    ``q0 * P + S`` with ``P = prod(1 - alpha)`` and ``S = sum_j alpha_j r_j prod_{i > j} (1 - alpha_i)``.
+    The later-steps products are suffix sums of ``ln|1 - alpha|`` (with counts of zero and negative
+    factors), computed bucket by bucket so a long run never lands in one task. Returns ``S``, ``P``,
+    the number of updates (alpha > 0) and the first and last step ids.
     """
     learn = steps.where(F.col("mode") != NO_LEARNING)
     factor = 1 - F.col("alpha")
     keyed = learn.select(
-        "run_id", *STATE, "action", "step_id", "alpha", "reward",
+        *VALUE_KEY, "step_id", "alpha", "reward",
         F.when(factor != 0, F.log(F.abs(factor))).otherwise(F.lit(0.0)).alias("_lf"),
         (factor == 0).cast("long").alias("_zero"),
         (factor < 0).cast("long").alias("_neg"),
     )
-    group = ["run_id", *STATE, "action"]
     rev = F.col("step_id") * -1
     bucket = F.floor(rev / F.lit(4096)).cast("long")
     keyed = keyed.withColumn("_rev", rev)
-    after = with_running_sum(keyed, ["_rev"], ["_lf", "_zero", "_neg"], ["_s", "_z", "_n"], by=group, bucket=bucket,
-                             small_groups=False)
+    after = with_running_sum(keyed, ["_rev"], ["_lf", "_zero", "_neg"], ["_s", "_z", "_n"], by=VALUE_KEY,
+                             bucket=bucket, small_groups=False)
     weight = F.when(F.col("_z") > 0, F.lit(0.0)).otherwise(
         F.when(F.col("_n") % 2 == 1, F.lit(-1.0)).otherwise(F.lit(1.0)) * F.exp(F.col("_s")))
-    learned = after.groupBy(*group).agg(
-        F.sum(F.col("alpha") * F.col("reward") * weight).alias("q"),
+    agg = after.groupBy(*VALUE_KEY).agg(
+        F.sum(F.col("alpha") * F.col("reward") * weight).alias("s"),
+        F.sum("_lf").alias("_lp"), F.sum("_zero").alias("_zp"), F.sum("_neg").alias("_np"),
         F.count_if(F.col("alpha") > 0).alias("n_updates"),
+        F.min("step_id").alias("first_step"), F.max("step_id").alias("last_step"),
     )
-    states = learn.select("run_id", *STATE).distinct().withColumn(
+    product = F.when(F.col("_zp") > 0, F.lit(0.0)).otherwise(
+        F.when(F.col("_np") % 2 == 1, F.lit(-1.0)).otherwise(F.lit(1.0)) * F.exp(F.col("_lp")))
+    return agg.select(*VALUE_KEY, "s", product.alias("p"), "n_updates", "first_step", "last_step")
+
+
+def dense_values(states: DataFrame, learned: DataFrame) -> DataFrame:
+    """One row per (run, state) and each of the four actions; unseen actions keep value 0."""
+    grid = states.select("run_id", *STATE).distinct().withColumn(
         "action", F.explode(F.array(*[F.lit(a) for a in rules.ACTIONS])))
-    return states.join(learned, group, "left").select(
-        *group, F.coalesce(F.col("q"), F.lit(0.0)).alias("q"),
+    return grid.join(learned, VALUE_KEY, "left").select(
+        *VALUE_KEY, F.coalesce(F.col("q"), F.lit(0.0)).alias("q"),
         F.coalesce(F.col("n_updates"), F.lit(0)).cast("long").alias("n_updates"))
 
 
+def action_values_from(steps: DataFrame) -> DataFrame:
+    """Action values of learning runs from clean steps, starting every value at 0."""
+    learn = steps.where(F.col("mode") != NO_LEARNING)
+    updates = value_updates(steps).select(*VALUE_KEY, (F.lit(0.0) * F.col("p") + F.col("s")).alias("q"), "n_updates")
+    return dense_values(learn, updates)
+
+
 def action_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Action-value table of every learning run: one row per run, seen state and action."""
     return action_values_from(clean_steps(spark, base_dir))
