@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a reference result computed another way (e.g. DuckDB SQL)."""
+"""Helpers to compare a Spark result with the same result computed independently (e.g. DuckDB SQL)."""
 
 from __future__ import annotations
 
