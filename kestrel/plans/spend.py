@@ -16,7 +16,7 @@ from kestrel.operators import profile
 from kestrel.operators.quantiles import exact_quantiles
 from kestrel.sources.schemas import SPEND_COLUMNS
 from kestrel.session import materialize
-from kestrel.sources.tables import read_table, write_parquet
+from kestrel.sources.tables import read_table, table_path, write_parquet
 
 LOG_COLUMNS = [f"log_{c.lower()}" for c in SPEND_COLUMNS]
 
@@ -213,10 +213,35 @@ class SpendFit:
                 expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
             dims.append(expr.alias(f"dim{k + 1}"))
         self.projection = materialize(self.inputs.select("customer_id", *dims))
+        self.segment_models: dict = {}
+
+
+_FITS: dict[tuple, SpendFit] = {}
+
+
+def _input_signature(base_dir: str) -> tuple | None:
+    """Size and modification time of the spend table when it is a local file, else None."""
+    import os
+
+    path = table_path(base_dir, "wholesale_spend")
+    if "://" in path and not path.startswith("file:"):
+        return None
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if not os.path.exists(local):
+        return None
+    stat = os.stat(local)
+    return (stat.st_size, stat.st_mtime_ns)
 
 
 def fit_spend_pca(spark: SparkSession, base_dir: str) -> SpendFit:
-    return SpendFit(spark, base_dir)
+    """The fitted chain for ``base_dir``, reused within the session while the input file is unchanged."""
+    signature = _input_signature(base_dir)
+    if signature is None:
+        return SpendFit(spark, base_dir)
+    key = (spark.sparkContext.applicationId, base_dir, signature)
+    if key not in _FITS:
+        _FITS[key] = SpendFit(spark, base_dir)
+    return _FITS[key]
 
 
 def spend_pca(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,7 +279,11 @@ def segment_model(spark: SparkSession, base_dir: str, ks=None, fit: SpendFit | N
     from kestrel.operators.silhouette import mean_silhouette
 
     ks = list(ks or SEGMENT_COUNTS)
-    proj = (fit or fit_spend_pca(spark, base_dir)).projection
+    fit = fit or fit_spend_pca(spark, base_dir)
+    cache_key = tuple(ks)
+    if cache_key in fit.segment_models:
+        return fit.segment_models[cache_key]
+    proj = fit.projection
     models = fit_diagonal_mixtures(proj, ["dim1", "dim2"], ks)
     labelled = assign_components(proj, ["dim1", "dim2"], models)
     relabel = {}
@@ -263,12 +292,13 @@ def segment_model(spark: SparkSession, base_dir: str, ks=None, fit: SpendFit | N
         relabel[k] = {int(old): new for new, old in enumerate(order)}
         mapping = F.create_map(*[F.lit(x) for pair in relabel[k].items() for x in pair])
         labelled = labelled.withColumn(f"component_{k}", mapping[F.col(f"component_{k}")])
-    labelled = labelled.cache()
+    labelled = materialize(labelled)
     scores = mean_silhouette(_silhouette_points(labelled, [f"component_{k}" for k in ks]), len(ks)).collect()
     table = sorted(((ks[r["labeling"]], r["silhouette"]) for r in scores), key=lambda t: t[0])
     best_k = max(table, key=lambda t: (t[1], -t[0]))[0]
     means = {k: models[k]["mu"][[old for old, _ in sorted(relabel[k].items(), key=lambda t: t[1])]] for k in ks}
-    return labelled, best_k, table, means
+    fit.segment_models[cache_key] = (labelled, best_k, table, means)
+    return fit.segment_models[cache_key]
 
 
 def spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:

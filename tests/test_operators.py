@@ -191,3 +191,16 @@ def test_grouped_smote_equals_separate_runs(spark):
         mine = together[together["g"] == g].drop(columns=["g"])
         key = lambda t: sorted(zip(t["sample_id"], t["label"], t["is_synthetic"]))
         assert key(mine) == key(alone)
+
+
+def test_exact_quantiles_refine_wide_brackets(spark, monkeypatch):
+    import kestrel.operators.quantiles as q
+
+    monkeypatch.setattr(q, "BRACKET_LIMIT", 40)
+    rng = np.random.default_rng(17)
+    values = [float(v) for v in rng.normal(size=3000)] + [0.5] * 200
+    df = spark.createDataFrame([("g", v) for v in values], "k string, v double")
+    probs = [0.01, 0.3, 0.5, 0.99]
+    got = q.exact_quantiles(df, ["k"], "v", probs, accuracy=20).first()
+    for i, p in enumerate(probs):
+        assert got[f"q{i}"] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12)
