@@ -204,3 +204,17 @@ def test_exact_quantiles_refine_wide_brackets(spark, monkeypatch):
     got = q.exact_quantiles(df, ["k"], "v", probs, accuracy=20).first()
     for i, p in enumerate(probs):
         assert got[f"q{i}"] == pytest.approx(np.quantile(values, p), rel=1e-12, abs=1e-12)
+
+
+def test_prune_correlated_drops_later_columns_greedily(spark):
+    from kestrel.operators.encode import head, prune_correlated
+    from kestrel.operators.profile import correlation_pairs
+
+    rng = np.random.default_rng(19)
+    a = rng.normal(size=200)
+    rows = [(float(x), float(2 * x + 0.01 * e), float(f), float(-x)) for x, e, f in
+            zip(a, rng.normal(size=200), rng.normal(size=200))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double")
+    assert prune_correlated(correlation_pairs(df, ["a", "b", "c", "d"]), ["a", "b", "c", "d"]) == ["b", "d"]
+    ids = spark.createDataFrame([(i,) for i in (5, 3, 9, 1)], "row_id long")
+    assert [r["row_id"] for r in head(ids, 2).collect()] == [1, 3]
