@@ -16,8 +16,9 @@ from kestrel.functions.hashing import uniform
 from kestrel.operators.positions import DEFAULT_BUCKETS, with_positions
 
 
-def _uniform_positions(df: DataFrame, key: str, salt: str, by: list[str], pos_col: str,
-                       num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def seeded_positions(df: DataFrame, key: str, salt: str, by: list[str], pos_col: str,
+                     num_buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exact 0-based positions within ``by`` in the order of a seeded draw of ``key`` (ties by key)."""
     draw = uniform(salt, key)
     with_draw = df.withColumn("_u", draw)
     bucket = F.floor(F.col("_u") * num_buckets).cast("int")
@@ -62,7 +63,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
     """
     share = Fraction(test_share).limit_denominator(100000)
     sizes = stratified_test_sizes(_class_counts(df, label), share)
-    ranked = _uniform_positions(df, key, f"split-{seed}", [label], "_pos")
+    ranked = seeded_positions(df, key, f"split-{seed}", [label], "_pos")
     return ranked.withColumn(
         split_col, F.when(F.col("_pos") < _lookup(label, sizes, 0), "test").otherwise("train")).drop("_pos")
 
@@ -70,7 +71,7 @@ def stratified_split(df: DataFrame, key: str, label: str, test_share: float = 0.
 def stratified_folds(df: DataFrame, key: str, label: str, k: int = 10, seed: int = 1,
                      fold_col: str = "fold") -> DataFrame:
     """Add ``fold`` in 1..k: rows of each class are dealt round-robin in draw order."""
-    ranked = _uniform_positions(df, key, f"fold-{seed}", [label], "_pos")
+    ranked = seeded_positions(df, key, f"fold-{seed}", [label], "_pos")
     return ranked.withColumn(fold_col, (F.col("_pos") % k + 1).cast("int")).drop("_pos")
 
 
@@ -78,7 +79,7 @@ def holdout_order(df: DataFrame, key: str, train_per: int = 300, out_of: int = 3
     """Add ``split`` and ``order``: ``round(train_per * n / out_of)`` rows (halves up) train, in draw order."""
     n = df.count()
     n_train = (2 * train_per * n + out_of) // (2 * out_of)
-    ranked = _uniform_positions(df, key, f"holdout-{seed}", [], "_pos")
+    ranked = seeded_positions(df, key, f"holdout-{seed}", [], "_pos")
     is_train = F.col("_pos") < n_train
     return ranked.select(
         *df.columns,

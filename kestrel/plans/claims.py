@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.stats import bias_adjusted_skew, sample_std
 from kestrel.operators import profile, splits
+from kestrel.operators.dedupe import drop_repeated
 from kestrel.sources.schemas import CLAIM_CATEGORICALS, CLAIM_CONTINUOUS
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table, write_parquet
@@ -25,8 +26,8 @@ FAIR_C = 0.7
 
 
 def _loaded(spark: SparkSession, base_dir: str):
-    train = read_table(spark, base_dir, "claim_train").dropDuplicates(["id"])
-    test = read_table(spark, base_dir, "claim_test").dropDuplicates(["id"])
+    train = drop_repeated(read_table(spark, base_dir, "claim_train"), ["id"])
+    test = drop_repeated(read_table(spark, base_dir, "claim_test"), ["id"])
     return train, test
 
 
@@ -77,7 +78,7 @@ def run_claims_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Write cleaned training and scoring tables, the quarantine with reasons; return row counts."""
     raw_train = read_table(spark, base_dir, "claim_train")
     raw_test = read_table(spark, base_dir, "claim_test")
-    train, test = _reasons(raw_train.dropDuplicates(["id"]), raw_test.dropDuplicates(["id"]))
+    train, test = _reasons(drop_repeated(raw_train, ["id"]), drop_repeated(raw_test, ["id"]))
     train, test = train.cache(), test.cache()
     write_parquet(train.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/train")
     write_parquet(test.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/test")

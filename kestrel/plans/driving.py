@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions import rules
 from kestrel.functions.hashing import uniform, uniform_sql
+from kestrel.operators.dedupe import drop_repeated
 from kestrel.operators.positions import with_running_sum
 from kestrel.operators.rolling import trailing_means
 from kestrel.sources.tables import read_table, write_csv, write_parquet
@@ -24,7 +25,8 @@ NO_LEARNING = "no-learning"
 TRIAL_BUCKET = 256
 
 
-def _with_step_fields(raw: DataFrame) -> DataFrame:
+def step_fields(raw: DataFrame) -> DataFrame:
+    """Raw steps with the normalised action and a ``reason`` that is null for good steps."""
     return raw.withColumn("norm_action", rules.normalised_action("action")).withColumn(
         "reason",
         F.when(F.col("action").isNull(), "action is null")
@@ -35,7 +37,7 @@ def _with_step_fields(raw: DataFrame) -> DataFrame:
 
 def clean_steps_from(raw: DataFrame) -> DataFrame:
     """Good steps of a raw step frame (already free of repeated step ids), with flat inputs."""
-    return _with_step_fields(raw).where(F.col("reason").isNull()).select(
+    return step_fields(raw).where(F.col("reason").isNull()).select(
         "step_id", "run_id", "mode", "testing", "trial", "t", "deadline", "waypoint",
         F.col("inputs")["light"].alias("light"), rules.car("oncoming").alias("oncoming"),
         rules.car("left").alias("left"), rules.car("right").alias("right"),
@@ -45,7 +47,7 @@ def clean_steps_from(raw: DataFrame) -> DataFrame:
 
 def clean_steps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Good steps, one row per step id, with the normalised action and missing cars read as 'none'."""
-    raw = read_table(spark, base_dir, "drive_steps").dropDuplicates(["step_id"])
+    raw = drop_repeated(read_table(spark, base_dir, "drive_steps"), ["step_id"])
     return clean_steps_from(raw)
 
 
@@ -56,9 +58,9 @@ def step_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_step_log_ingest(spark: SparkSession, base_dir: str, out_dir: str) -> dict:
     """Write the clean step table partitioned by mode and the quarantine; return row counts."""
     raw = read_table(spark, base_dir, "drive_steps")
-    unique = raw.dropDuplicates(["step_id"])
+    unique = drop_repeated(raw, ["step_id"])
     write_parquet(clean_steps_from(unique), f"{out_dir}/steps", partition_by=["mode"])
-    bad = _with_step_fields(unique).where(F.col("reason").isNotNull()).drop("norm_action")
+    bad = step_fields(unique).where(F.col("reason").isNotNull()).drop("norm_action")
     write_parquet(bad, f"{out_dir}/quarantine")
     read, kept_unique = raw.count(), unique.count()
     quarantined = bad.count()

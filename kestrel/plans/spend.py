@@ -386,12 +386,12 @@ def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42)
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import DecisionTreeRegressor
 
-    from kestrel.operators.splits import _uniform_positions
+    from kestrel.operators.splits import seeded_positions
 
     valid = spend_customers(spark, base_dir).select("customer_id", *[F.col(c).cast("double").alias(c) for c in SPEND_COLUMNS])
     n = valid.count()
     n_test = -(-n // 4)
-    ranked = _uniform_positions(valid, "customer_id", f"relevance-{seed}", [], "_pos")
+    ranked = seeded_positions(valid, "customer_id", f"relevance-{seed}", [], "_pos")
     data = ranked.withColumn("_test", F.col("_pos") < n_test).cache()
 
     def one(target: str) -> tuple:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.operators.dedupe import drop_repeated
 from kestrel.plans.driving import grades_from_trials, rolling_report, rolling_sql
 from kestrel.sources.tables import read_table, write_parquet
 
@@ -56,7 +57,7 @@ def parsed_trials(raw: DataFrame) -> DataFrame:
 
 
 def _accepted_and_refused(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = read_table(spark, base_dir, "trial_log").dropDuplicates(TRIAL_KEY)
+    raw = drop_repeated(read_table(spark, base_dir, "trial_log"), TRIAL_KEY)
     parsed = parsed_trials(raw)
     good = parsed.where(F.col("reason").isNull())
     sizes = good.groupBy("run_id").agg(F.count(F.lit(1)).alias("_good"))

@@ -253,3 +253,18 @@ def test_fold_ensemble_scores_exactly_the_test_ids(spark, small_dir):
     assert sorted(got["id"]) == sorted(ids)
     assert (got["loss"] > -200).all()
     assert per_fold.count() == 10
+
+
+def test_fourier_svr_fits_a_smooth_function_per_fold(spark):
+    from kestrel.ml.kernels import fit_fourier_svr, predict_fourier_svr
+
+    rng = np.random.default_rng(23)
+    x = rng.uniform(-2, 2, size=(500, 2))
+    y = np.sin(x[:, 0]) + 0.5 * x[:, 1] ** 2
+    folds = np.arange(500) % 3 + 1
+    df = spark.createDataFrame([(int(f), [float(v) for v in r], float(t)) for f, r, t in zip(folds, x, y)],
+                               "fold int, features array<double>, target double")
+    model = fit_fourier_svr(df, 2, c=10.0, epsilon=0.05, gamma=0.5, dim=200)
+    scored = predict_fourier_svr(df, model).toPandas()
+    assert np.mean(np.abs(scored["prediction"] - scored["target"])) < 0.15
+    assert set(model["betas"]) == {1, 2, 3}

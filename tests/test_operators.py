@@ -218,3 +218,14 @@ def test_prune_correlated_drops_later_columns_greedily(spark):
     assert prune_correlated(correlation_pairs(df, ["a", "b", "c", "d"]), ["a", "b", "c", "d"]) == ["b", "d"]
     ids = spark.createDataFrame([(i,) for i in (5, 3, 9, 1)], "row_id long")
     assert [r["row_id"] for r in head(ids, 2).collect()] == [1, 3]
+
+
+def test_drop_repeated_matches_drop_duplicates(spark):
+    from kestrel.operators.dedupe import drop_repeated
+
+    rows = [(1, "a", 1.0), (1, "a", 1.0), (2, None, 2.0), (3, "c", None), (3, "c", None), (3, "c", None),
+            (None, "n", 0.0), (None, "n", 0.0)]
+    df = spark.createDataFrame(rows, "id long, s string, v double")
+    got = sorted(drop_repeated(df, ["id"]).collect(), key=lambda r: (r["id"] is None, r["id"]))
+    want = sorted(df.dropDuplicates(["id"]).collect(), key=lambda r: (r["id"] is None, r["id"]))
+    assert got == want
