@@ -121,10 +121,11 @@ def _level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return level_counts_from(*kept_claims(spark, base_dir))
 
 
-def level_counts_from(train: DataFrame, test: DataFrame) -> DataFrame:
-    long = profile.long_values(train, CLAIM_CATEGORICALS, value_type="string", value="level").withColumn(
+def level_counts_from(train: DataFrame, test: DataFrame, columns=CLAIM_CATEGORICALS) -> DataFrame:
+    """Per column and non-null value: row counts in ``train`` and ``test``."""
+    long = profile.long_values(train, columns, value_type="string", value="level").withColumn(
         "_train", F.lit(1)).unionByName(
-        profile.long_values(test, CLAIM_CATEGORICALS, value_type="string", value="level").withColumn("_train", F.lit(0)))
+        profile.long_values(test, columns, value_type="string", value="level").withColumn("_train", F.lit(0)))
     return long.where(F.col("level").isNotNull()).groupBy("column", "level").agg(
         F.sum("_train").alias("train_count"), F.sum(1 - F.col("_train")).alias("test_count"))
 
@@ -149,10 +150,10 @@ def claims_level_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     return level_plan_from(*kept_claims(spark, base_dir))
 
 
-def level_plan_from(train: DataFrame, test: DataFrame) -> DataFrame:
-    """The cleaning plan from kept training and scoring claims (see :func:`claims_level_plan`)."""
+def level_plan_from(train: DataFrame, test: DataFrame, columns=CLAIM_CATEGORICALS) -> DataFrame:
+    """The cleaning plan of ``columns`` from training and scoring rows (see :func:`claims_level_plan`)."""
     train_rows = train.count()
-    counts = level_counts_from(train, test)
+    counts = level_counts_from(train, test, columns)
     share = F.col("train_count") / F.lit(float(train_rows))
     by_column = Window.partitionBy("column")
     planned = counts.withColumn("dropped", F.max(share).over(by_column) > NEAR_CONSTANT_SHARE).withColumn(

@@ -229,3 +229,22 @@ def test_drop_repeated_matches_drop_duplicates(spark):
     got = sorted(drop_repeated(df, ["id"]).collect(), key=lambda r: (r["id"] is None, r["id"]))
     want = sorted(df.dropDuplicates(["id"]).collect(), key=lambda r: (r["id"] is None, r["id"]))
     assert got == want
+
+
+def test_level_plan_thresholds(spark):
+    from kestrel.plans.claims import level_plan_from
+
+    def plan(train_values, test_values):
+        train = spark.createDataFrame([(v,) for v in train_values], "c string")
+        test = spark.createDataFrame([(v,) for v in test_values], "c string")
+        return {r["level"]: r for r in level_plan_from(train, test, ["c"]).collect()}
+
+    kept = plan(["A"] * 99 + ["B"], ["A", "B"])
+    assert not kept["A"]["dropped"] and kept["A"]["cleaned"] == "A"
+    dropped = plan(["A"] * 199 + ["B"], ["A", "B"])
+    assert dropped["A"]["dropped"] and dropped["A"]["cleaned"] is None
+    rare = plan(["A"] * 97 + ["B"] * 2 + ["C"], ["A", "B", "C", "D"])
+    assert rare["B"]["cleaned"] == "B" and rare["C"]["cleaned"] == "rare"
+    assert rare["D"]["train_count"] == 0 and rare["D"]["cleaned"] == "rare"
+    one_sided = plan(["A"] * 50 + ["B"] * 50 + [None], ["A"])
+    assert one_sided["B"]["cleaned"] is None and one_sided["A"]["cleaned"] == "A"
