@@ -81,16 +81,17 @@ def step_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Noise-free rule reward of every clean step and the noise implied by its logged reward."""
     audited = audited_steps(clean_steps(spark, base_dir))
     reward_rule = rules.rule_reward("violation", "action", "waypoint", "light", "t", "deadline")
-    return audited.select("step_id", "violation", reward_rule.alias("reward_rule")).join(
-        audited.select("step_id", "reward"), "step_id").select(
+    return audited.select("step_id", "violation", reward_rule.alias("reward_rule"), "reward").select(
         "step_id", "violation", "reward_rule", (F.col("reward") - F.col("reward_rule")).alias("noise"))
 
 
-def rollup_steps(audited: DataFrame) -> DataFrame:
-    """One row per trial from audited steps: counts, net reward, deadlines and success."""
+def rollup_steps(audited: DataFrame, extra=()) -> DataFrame:
+    """One row per trial from audited steps: counts, net reward, deadlines and success (plus ``extra``
+    aggregates, computed in the same pass)."""
     v = F.col("violation")
     arrived_in_time = F.col("arrived") & (F.col("deadline").isNull() | (F.col("deadline") >= 0))
     return audited.groupBy(*TRIAL).agg(
+        *extra,
         F.count(F.lit(1)).alias("n_steps"),
         F.sum("reward").alias("net_reward"),
         *[F.count_if(v == k).alias(f"n{k}") for k in range(5)],
@@ -108,10 +109,8 @@ def episode_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 def trial_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-trial log rows with parameters and action counts as dictionary text."""
     audited = audited_steps(clean_steps(spark, base_dir))
-    rollup = rollup_steps(audited)
-    params = audited.groupBy(*TRIAL).agg(F.first("mode").alias("mode"), F.max("epsilon").alias("epsilon"),
-                                        F.max("alpha").alias("alpha"))
-    joined = rollup.join(params, TRIAL)
+    joined = rollup_steps(audited, extra=[F.first("mode").alias("mode"), F.max("epsilon").alias("epsilon"),
+                                          F.max("alpha").alias("alpha")])
     parameters = F.format_string("{'e': %s, 'a': %s}", F.col("epsilon").cast("string"), F.col("alpha").cast("string"))
     actions = F.format_string("{0: %d, 1: %d, 2: %d, 3: %d, 4: %d}", *[F.col(f"n{k}") for k in range(5)])
     return joined.select(
