@@ -410,3 +410,11 @@ def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42)
         rows = list(pool.map(one, SPEND_COLUMNS))
     data.unpersist()
     return spark.createDataFrame(rows, "target string, n_train long, n_test long, r2 double")
+
+
+def spend_repeated_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers outside the Tukey fences in more than one spend category (repeated outliers)."""
+    return spend_tukey_outliers(spark, base_dir, min_flags=2)
+
+
+REPEATED_OUTLIERS_SQL = f"SELECT * FROM ({TUKEY_OUTLIERS_SQL}) WHERE n_flags >= 2"
