@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import bias_adjusted_skew, sample_std
 from kestrel.operators.quantiles import exact_quantiles
 
+# Beyond this many bandwidths a Gaussian kernel term is below the smallest double (exp(-800) = 0.0).
+KERNEL_REACH = 40.0
+
 
 def long_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), value_type: str = "double",
                 name: str = "column", value: str = "value") -> DataFrame:
@@ -138,8 +141,10 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 1000) ->
     """Gaussian kernel density per column on ``points`` evenly spaced grid points.
 
     The grid spans ``[lo - d/2, hi + d/2]`` with ``d = hi - lo``; bandwidth ``h = s * n^(-1/5)`` with
-    ``s`` the sample deviation. Repeated values are counted first, so the grid is evaluated once per
-    distinct value, and the grid (columns x points rows) is the broadcast side of an equi-join.
+    ``s`` the sample deviation. Repeated values are counted first, so each distinct value is
+    evaluated once. A value only reaches the grid points within ``KERNEL_REACH`` bandwidths of it:
+    beyond that the Gaussian term underflows to exactly 0.0 in double precision, so the band gives
+    the same sums as the full grid while the work per value shrinks as the bandwidth does.
     """
     long = long_values(df, columns).where(F.col("value").isNotNull())
     stats = long.groupBy("column").agg(
@@ -147,18 +152,26 @@ def kernel_density(df: DataFrame, columns: Sequence[str], points: int = 1000) ->
         F.stddev_samp("value").alias("_s"),
     ).withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2)))
     span = F.col("_hi") - F.col("_lo")
+    start = F.col("_lo") - span / 2
+    step = (2 * span) / F.lit(float(points - 1))
+
+    def grid_x(i):
+        return F.col("_lo") - span / 2 + i * (2 * span) / F.lit(float(points - 1))
+
     grid = stats.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(points - 1)))).select(
-        "column", "i", "_n", "_h",
-        (F.col("_lo") - span / 2 + F.col("i") * (2 * span) / F.lit(float(points - 1))).alias("x"),
-    )
+        "column", "i", "_h", grid_x(F.col("i")).alias("x"))
     distinct_values = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("_c"))
+    reach = F.lit(KERNEL_REACH) * F.col("_h")
+    first = F.greatest(F.lit(0), F.floor((F.col("value") - reach - start) / step).cast("int") - 1)
+    last = F.least(F.lit(points - 1), F.ceil((F.col("value") + reach - start) / step).cast("int") + 1)
+    banded = distinct_values.join(F.broadcast(stats.where(F.col("_h") > 0)), "column").where(first <= last).withColumn(
+        "i", F.explode(F.sequence(first, last)))
     norm = F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi))
-    kernel = F.col("_c") * F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2 * F.pow(F.col("_h"), 2)))
-    dens = (
-        distinct_values.join(F.broadcast(grid.where(F.col("_h") > 0)), "column")
-        .groupBy("column", "i").agg(F.sum(kernel / norm).alias("density"))
-    )
-    return grid.join(dens, ["column", "i"], "left").select("column", "i", "x", "density")
+    x = grid_x(F.col("i"))
+    kernel = F.col("_c") * F.exp(-F.pow(x - F.col("value"), 2) / (2 * F.pow(F.col("_h"), 2)))
+    dens = banded.groupBy("column", "i").agg(F.sum(kernel / norm).alias("density"))
+    return grid.join(dens, ["column", "i"], "left").select(
+        "column", "i", "x", F.when(F.col("_h") > 0, F.coalesce(F.col("density"), F.lit(0.0))).alias("density"))
 
 
 def pair_density(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
