@@ -31,13 +31,18 @@ _WINDOW = SPAN_BYTES - TRIGGER_BYTES + 1  # places of a trigger in a window
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _TOGETHER = 1 << 19  # bytes of text examined at once
 _HELD = 600_000  # entries that a task gathers before it deals them out
+_TEXT_HELD = 1 << 24  # bytes of phrases likewise
 #: Text whose phrases make up one bucket.
 BUCKET_BYTES = 1 << 25
 _ENTRY = np.dtype([("key", "<u8"), ("print", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("stop", "<i4"), ("loops", "<i4")])
+_PHRASE = np.dtype([("key", "<i8"), ("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 #: What is known of an entry: nothing yet, that it is repeated, that its trigger has several phrases, or only the latter.
-_OPEN, _REPEATED, _MIXED, _SIGN = range(4)
+#: The last state is that of phrases with their text, whose windows are still to be listed.
+_OPEN, _REPEATED, _MIXED, _SIGN, _TEXTS = range(5)
 _PACKED = "bucket int, state int, entries binary"
-_FOUND = "doc long, start int, stop int, mixed boolean"
+_FOUND = "key long, doc long, start int, stop int, mixed boolean"
+#: From so many different phrases on, a trigger's windows are dealt out one by one, not all to one task.
+_MANY_PHRASES = 20_000
 
 
 def phrases(data: bytes) -> Iterator[np.ndarray]:
@@ -71,15 +76,18 @@ def _sliding(choose: np.ufunc, values: np.ndarray) -> np.ndarray:
     return choose(values[:reach - _WINDOW], values[_WINDOW - reach:]) if reach < _WINDOW else values
 
 
-def windows(data: bytes, ranges: np.ndarray) -> Iterator[np.ndarray]:
-    """Entries of all windows that start in ``ranges``: fingerprints of the window and of its first half, and the place."""
-    for first, last in _joined(ranges):
-        for at in range(first, last, _TOGETHER):
-            end = min(at + _TOGETHER, last)
-            sums = Substrings(np.frombuffer(data, np.uint8, end - at + SPAN_BYTES - 1, at))
-            starts = np.arange(end - at)
-            yield _entries(sums.hashes(starts, starts + SPAN_BYTES), sums.hashes(starts, starts + SPAN_BYTES // 2),
-                           starts + at, starts + at + 1)
+def windows(data: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Entries of all windows of phrases whose texts follow each other in ``data``.
+
+    Two fingerprints stand for a window: one of all of it and one of its first half.
+    """
+    counts = (own["stop"] - own["start"]).astype(np.int64)
+    inner = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = inner + np.repeat(np.cumsum(counts + SPAN_BYTES - 1) - counts - SPAN_BYTES + 1, counts)
+    sums, starts = Substrings(data), inner + np.repeat(own["start"], counts)
+    out = _entries(sums.hashes(at, at + SPAN_BYTES), sums.hashes(at, at + SPAN_BYTES // 2), starts, starts + 1)
+    out["doc"] = np.repeat(own["doc"], counts)
+    return out
 
 
 def _entries(keys: np.ndarray, prints: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -96,6 +104,19 @@ def _joined(ranges: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(ranges[np.append(0, cuts), 0].tolist(), ends[np.append(cuts - 1, len(ends) - 1)].tolist()))
 
 
+def _pack(entries: np.ndarray) -> bytes:
+    """The entries column by column, which compresses better than row by row."""
+    return b"".join(entries[name].tobytes() for name in entries.dtype.names)
+
+
+def _unpack(packed: bytes, kind: np.dtype, count: int) -> np.ndarray:
+    out, at = np.zeros(count, kind), 0
+    for name in kind.names:
+        out[name] = np.frombuffer(packed, kind[name], count, at)
+        at += count * kind[name].itemsize
+    return out
+
+
 def _sorted(entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Entries by trigger, fingerprint and place, and where a new trigger and a new fingerprint begin."""
     entries = entries[np.lexsort((entries["start"], entries["doc"], entries["print"], entries["key"]))]
@@ -111,39 +132,84 @@ def _several(entries: np.ndarray, new_key: np.ndarray, new_print: np.ndarray) ->
     return (np.bincount(group, new_print + entries["loops"], minlength=1) > 1)[group]
 
 
-def _deal(held: list[np.ndarray], buckets: int, mixes: bool) -> Iterator[pa.RecordBatch]:
+def _rows(buckets: list, states: list, packed: list[bytes]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(buckets, pa.int32()), pa.array(states, pa.int32()), pa.array(packed, pa.binary())],
+                                      names=["bucket", "state", "entries"])
+
+
+def _deal(held: list[np.ndarray], buckets: int, by_phrase: bool) -> pa.RecordBatch:
     """Entries in packed rows per bucket and state, with all that a task can settle alone."""
     entries, new_key, new_print = _sorted(np.concatenate(held))
-    several = _several(entries, new_key, new_print) if mixes else np.zeros(len(entries), bool)
+    several = _several(entries, new_key, new_print) if by_phrase else np.zeros(len(entries), bool)
     state = np.where(~new_print, _REPEATED, np.where(several, _MIXED, _OPEN))
     signs = entries[new_key & several]
     state = np.append(state, np.full(len(signs), _SIGN))
     entries = np.append(entries, signs)
     spread = np.where((state == _OPEN) | (state == _SIGN), entries["key"], mix(entries["doc"].view(np.uint64)))
     group = (spread % np.uint64(buckets)).astype(np.int64) * 4 + state
-    order = np.argsort(group, kind="stable")
+    order = np.lexsort((entries["doc"], group))
     entries, group = entries[order], group[order]
     cuts = np.flatnonzero(np.diff(group, prepend=-1))
-    rows = [entries[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(entries)))]
-    yield pa.RecordBatch.from_arrays([pa.array(group[cuts] // 4, pa.int32()), pa.array(group[cuts] % 4, pa.int32()),
-                                      pa.array(rows, pa.binary())], names=["bucket", "state", "entries"])
+    return _rows(group[cuts] // 4, group[cuts] % 4, [_pack(entries[a:b]) for a, b in zip(cuts, np.append(cuts[1:], len(group)))])
+
+
+def _deal_texts(held: list[tuple], texts: list[bytes], buckets: int) -> pa.RecordBatch:
+    """Phrases with their texts in packed rows per bucket."""
+    own = np.array(held, _PHRASE)
+    bucket = own["key"].astype(np.uint64) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order].astype(np.int64), prepend=-1))
+    packed = [len(part).to_bytes(8, "little") + _pack(own[part]) + b"".join([texts[i] for i in part.tolist()])
+              for part in np.split(order, cuts[1:])]
+    return _rows(bucket[order[cuts]].astype(np.int64), [_TEXTS] * len(cuts), packed)
 
 
-def _dealt(texts: DataFrame, buckets: int, find, mixes: bool) -> DataFrame:
+def _phrases_dealt(texts: DataFrame, buckets: int) -> DataFrame:
+    """The phrases of all texts (doc, text)."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                for row in batch.slice(at, 200).to_pylist():
-                    for own in find(row):
-                        own["doc"] = row["doc"]
-                        held.append(own)
-                        size += len(own)
-                        if size >= _HELD:
-                            yield from _deal(held, buckets, mixes)
-                            held, size = [], 0
+            for i in range(batch.num_rows):
+                for own in phrases(batch["text"][i].as_py()):
+                    own["doc"] = batch["doc"][i].as_py()
+                    held.append(own)
+                    size += len(own)
+                    if size >= _HELD:
+                        yield _deal(held, buckets, True)
+                        held, size = [], 0
         if size:
-            yield from _deal(held, buckets, mixes)
+            yield _deal(held, buckets, True)
+
+    return texts.mapInArrow(gather, _PACKED)
+
+
+def _windows_dealt(texts: DataFrame, buckets: int) -> DataFrame:
+    """What is to be compared by window in all texts (doc, text, phrases): phrases with their texts, or single windows."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, parts, size, single, listed = [], [], 0, [], 0
+        for batch in batches:
+            for i in range(batch.num_rows):
+                doc, text = batch["doc"][i].as_py(), batch["text"][i].as_py()
+                for phrase in batch["phrases"][i].as_py():
+                    start, stop = phrase["start"], phrase["stop"]
+                    part = text[start:stop + SPAN_BYTES - 1]
+                    if phrase["many"]:
+                        single.append(windows(np.frombuffer(part, np.uint8), np.array([(0, doc, start, stop)], _PHRASE)))
+                        listed += stop - start
+                    else:
+                        held.append((phrase["key"], doc, start, stop))
+                        parts.append(part)
+                        size += len(part)
+                    if size >= _TEXT_HELD:
+                        yield _deal_texts(held, parts, buckets)
+                        held, parts, size = [], [], 0
+                    if listed >= _HELD:
+                        yield _deal(single, buckets, False)
+                        single, listed = [], 0
+        if held:
+            yield _deal_texts(held, parts, buckets)
+        if single:
+            yield _deal(single, buckets, False)
 
     return texts.mapInArrow(gather, _PACKED)
 
@@ -153,14 +219,19 @@ def _settled(dealt: DataFrame) -> DataFrame:
     def settle(table: pa.Table) -> pa.Table:
         parts: list[list[np.ndarray]] = [[np.zeros(0, _ENTRY)] for _ in range(4)]
         for state, packed in zip(table["state"].to_pylist(), table["entries"].to_pylist()):
-            parts[state].append(np.frombuffer(packed, _ENTRY))
+            if state == _TEXTS:
+                count = int.from_bytes(packed[:8], "little")
+                own = _unpack(packed[8:], _PHRASE, count)
+                parts[_OPEN].append(windows(np.frombuffer(packed, np.uint8, offset=8 + count * _PHRASE.itemsize), own))
+            else:
+                parts[state].append(_unpack(packed, _ENTRY, len(packed) // _ENTRY.itemsize))
         repeated, mixed, signs = (np.concatenate(parts[s]) for s in (_REPEATED, _MIXED, _SIGN))
         entries, new_key, new_print = _sorted(np.concatenate(parts[_OPEN]))
         several = _several(entries, new_key, new_print) | np.isin(entries["key"], signs["key"])
         found = np.concatenate([repeated, entries[~new_print], mixed, entries[new_print & several]])
         known = len(repeated) + int((~new_print).sum())
-        return pa.table({"doc": found["doc"], "start": found["start"], "stop": found["stop"],
-                         "mixed": np.arange(len(found)) >= known})
+        return pa.table({"key": found["key"].astype(np.int64), "doc": found["doc"], "start": found["start"],
+                         "stop": found["stop"], "mixed": np.arange(len(found)) >= known})
 
     return dealt.groupBy("bucket").applyInArrow(settle, _FOUND)
 
@@ -191,9 +262,12 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = size // BUCKET_BYTES + 1
     own = texts.select("doc", "text")
-    found = materialize(_settled(_dealt(own, buckets, lambda row: phrases(row["text"]), True)))
-    compared = own.join(_ranges(found.where("mixed")), "doc")
-    inner = _settled(_dealt(compared, buckets, lambda row: windows(row["text"], np.array(row["ranges"])), False))
+    found = materialize(_settled(_phrases_dealt(own, buckets)))
+    mixed = found.where("mixed")
+    many = mixed.groupBy("key").count().where(F.col("count") > _MANY_PHRASES).select("key", F.lit(True).alias("many"))
+    listed = mixed.join(many, "key", "left").groupBy("doc").agg(
+        F.collect_list(F.struct("key", "start", "stop", "many")).alias("phrases"))
+    inner = _settled(_windows_dealt(own.join(listed, "doc"), 2 * buckets))
     repeats = _ranges(found.where("not mixed").union(inner.where("not mixed")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
