@@ -230,15 +230,27 @@ def _settled(dealt: DataFrame) -> DataFrame:
         several = _several(entries, new_key, new_print) | np.isin(entries["key"], signs["key"])
         found = np.concatenate([repeated, entries[~new_print], mixed, entries[new_print & several]])
         known = len(repeated) + int((~new_print).sum())
+        found = np.concatenate([_runs(found[:known]), unsettled := found[known:]])
         return pa.table({"key": found["key"].astype(np.int64), "doc": found["doc"], "start": found["start"],
-                         "stop": found["stop"], "mixed": np.arange(len(found)) >= known})
+                         "stop": found["stop"], "mixed": np.arange(len(found)) >= len(found) - len(unsettled)})
 
     return dealt.groupBy("bucket").applyInArrow(settle, _FOUND)
 
 
+def _runs(entries: np.ndarray) -> np.ndarray:
+    """The entries with those that follow each other in one document joined."""
+    entries = entries[np.lexsort((entries["start"], entries["doc"]))]
+    new = np.ones(len(entries), bool)
+    new[1:] = (entries["doc"][1:] != entries["doc"][:-1]) | (entries["start"][1:] != entries["stop"][:-1])
+    out = entries[new]
+    out["stop"] = entries["stop"][np.append(new[1:], True)] if len(entries) else []
+    return out
+
+
 def _ranges(found: DataFrame) -> DataFrame:
-    """All ranges of each document in one row; there are fewer than its text has bytes."""
-    return found.groupBy("doc").agg(F.collect_list(F.array("start", "stop")).alias("ranges"))
+    """All ranges of each document in one row, each as one number; there are fewer than its text has bytes."""
+    both = F.shiftleft(F.col("start").cast("long"), 32) + F.col("stop")
+    return found.groupBy("doc").agg(F.collect_list(both).alias("ranges"))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -274,7 +286,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             sizes, spans, kept = [], [], []
             for text, ranges in zip(batch["text"].to_pylist(), batch["ranges"].to_pylist()):
-                bounds = _joined(np.array(ranges) + [0, SPAN_BYTES - 1]) if ranges else []
+                both = np.array(ranges or [], np.int64)
+                bounds = _joined(np.stack([both >> 32, (both & 0xFFFFFFFF) + SPAN_BYTES - 1], axis=1)) if ranges else []
                 edges = [0, *(edge for bound in bounds for edge in bound), len(text)]
                 sizes.append(len(text))
                 spans.append(len(bounds))
