@@ -1,26 +1,16 @@
-"""Dropping repeated deliveries without shuffling every full-width row.
-
-``dropDuplicates(key)`` sends every row, with all its columns, through a shuffle on the key. When
-copies are rare, it is cheaper to find the repeated keys first from the key columns alone (a narrow
-aggregate), pass every other row straight through, and deduplicate only the rows whose key repeats.
-The repeated-key table is joined as Spark decides at run time: AQE broadcasts it when its measured
-size is under the broadcast threshold and shuffles otherwise, so no size is assumed.
-"""
+"""Dropping repeated deliveries."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 def drop_repeated(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key (nulls compare equal, as in ``dropDuplicates``); any copy of a repeated key is kept."""
-    keys = list(keys)
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies")).where(F.col("_copies") > 1).select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys])
-    same = [df[k].eqNullSafe(repeated[f"_r_{k}"]) for k in keys]
-    once = df.join(repeated, same, "left_anti")
-    several = df.join(repeated, same, "left_semi").dropDuplicates(keys)
-    return once.unionByName(several)
+    """One row per key (nulls compare equal); any copy of a repeated key is kept.
+
+    This is one scan and one shuffle on the key. Columns that no later step uses are left out of both,
+    and copies within a task are dropped before the shuffle.
+    """
+    return df.dropDuplicates(list(keys))

@@ -9,7 +9,7 @@ are graded for safety and reliability on their testing trials.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions import rules
@@ -106,12 +106,22 @@ def episode_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return rollup_steps(audited_steps(clean_steps(spark, base_dir)))
 
 
+def plain_decimal(value: Column) -> Column:
+    """The shortest text of a number that reads back to it, with small numbers written out (0.0005, not 5.0E-4)."""
+    text = value.cast("string")
+    power = F.regexp_extract(text, r"E-(\d+)$", 1)
+    sign = F.when(value < 0, "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(text, r"E.*|[-.]", ""), "0+$", "")
+    zeros = F.repeat(F.lit("0"), F.coalesce(power.try_cast("int"), F.lit(1)) - 1)
+    return F.when(power == "", text).otherwise(F.concat(sign, F.lit("0."), zeros, digits))
+
+
 def trial_log_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-trial log rows with parameters and action counts as dictionary text."""
     audited = audited_steps(clean_steps(spark, base_dir))
     joined = rollup_steps(audited, extra=[F.first("mode").alias("mode"), F.max("epsilon").alias("epsilon"),
                                           F.max("alpha").alias("alpha")])
-    parameters = F.format_string("{'e': %s, 'a': %s}", F.col("epsilon").cast("string"), F.col("alpha").cast("string"))
+    parameters = F.format_string("{'e': %s, 'a': %s}", plain_decimal(F.col("epsilon")), plain_decimal(F.col("alpha")))
     actions = F.format_string("{0: %d, 1: %d, 2: %d, 3: %d, 4: %d}", *[F.col(f"n{k}") for k in range(5)])
     return joined.select(
         "run_id", "mode", "trial", F.when(F.col("testing"), "True").otherwise("False").alias("testing"),
@@ -254,8 +264,7 @@ def run_value_table_export(spark: SparkSession, base_dir: str, out_dir: str) ->
                        F.concat(F.col("state"), F.lit("\n"), F.col("block"), F.lit("\n")).alias("value"))
     header = rows.select("run_id").distinct().select(
         "run_id", F.lit(0).alias("_k"), *[F.lit("").alias(c) for c in STATE],
-        F.format_string("/-----------------------------------------\n| State-action values of run %d\n"
-                        "\\-----------------------------------------\n", F.col("run_id")).alias("value"))
+        F.format_string("Learned action values, run %d\n", F.col("run_id")).alias("value"))
     text = header.unionByName(body).repartition("run_id").sortWithinPartitions("run_id", "_k", *STATE)
     path = f"{out_dir}/value_tables"
     text.select("run_id", "value").write.mode("overwrite").partitionBy("run_id").text(path)

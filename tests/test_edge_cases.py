@@ -89,3 +89,45 @@ def test_grading_rules(spark):
     shares = spark.createDataFrame([(s / 10,) for s in (10, 9, 8, 7, 6, 5)], "share double")
     assert [r[0] for r in shares.select(rules.reliability_grade(F.col("share"))).collect()] == [
         "A+", "A", "B", "C", "D", "F"]
+
+
+def test_small_rates_are_written_out(spark):
+    from kestrel.plans.driving import plain_decimal
+
+    values = [0.0005, 0.00012345, 0.95, 0.0, 1.0, 2.5e-07, -0.0003, None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    texts = [r[0] for r in rows.orderBy("i").select(plain_decimal(F.col("v"))).collect()]
+    assert texts == ["0.0005", "0.00012345", "0.95", "0.0", "1.0", "0.00000025", "-0.0003", None]
+
+
+def test_sweep_keeps_the_largest_size_when_rows_are_incomplete(spark, tmp_path, small_dir):
+    from kestrel.plans.students import student_train_size_sweep
+
+    some = spark.read.parquet(f"{small_dir}/students.parquet").limit(1).drop("student_id", "absences", "passed")
+    rows = some.crossJoin(spark.range(395).selectExpr(
+        "id AS student_id", "CASE WHEN id % 30 = 0 THEN NULL ELSE id % 7 END AS absences",
+        "CASE WHEN id % 3 = 0 THEN 'no' ELSE 'yes' END AS passed"))
+    columns = spark.read.parquet(f"{small_dir}/students.parquet").columns
+    rows.select(*columns).write.parquet(f"{tmp_path}/students.parquet")
+    assert {r["size"] for r in student_train_size_sweep(spark, str(tmp_path)).collect()} == {100, 200, 300}
+
+
+def test_repeated_keys_take_one_scan_and_one_shuffle(spark, small_dir):
+    from kestrel.plans.driving import clean_steps
+
+    plan = clean_steps(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_failed_read_stops_the_stream_job(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from kestrel.streaming.steps import StepStreamJob
+
+    job = StepStreamJob(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert job._read("values") is None
+    spark.range(1).write.parquet(job.path("values") + "/batch_id=0")
+    job.path = lambda name: "nowhere://host/values"
+    with pytest.raises(Exception) as error:
+        job._read("values")
+    assert not isinstance(error.value, AnalysisException) or error.value.getCondition() != "PATH_NOT_FOUND"
