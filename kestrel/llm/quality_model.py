@@ -34,8 +34,7 @@ class ByteNetwork(NamedTuple):
     def scores(self, texts: list[bytes]) -> np.ndarray:
         """The probability of label 1 for each text; an empty text is one chunk of silence."""
         buffer, firsts = _chunked(texts)
-        pooled = np.concatenate([_pooled(self.filters, buffer[at * CHUNK:(at + _CHUNKS_AT_ONCE) * CHUNK + WIDTH - 1]).max(axis=1)
-                                 for at in range(0, len(buffer) // CHUNK, _CHUNKS_AT_ONCE)])
+        pooled, _ = _pooled(self.filters, buffer)
         means = np.add.reduceat(pooled, firsts[:-1]) / np.diff(firsts)[:, None]
         return 1 / (1 + np.exp(-np.clip(means @ self.weights + self.bias, -500, 500)))
 
@@ -47,13 +46,21 @@ def _chunked(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8), np.append(0, np.cumsum(chunks))
 
 
-def _pooled(filters: np.ndarray, buffer: np.ndarray) -> np.ndarray:
-    """Responses by chunk, place and filter, not below 0."""
-    size = len(buffer) - WIDTH + 1
-    out = filters[0][buffer[:size]]
-    for i in range(1, WIDTH):
-        out += filters[i][buffer[i:i + size]]
-    return np.maximum(out, 0, out=out).reshape(-1, CHUNK, FILTERS)
+def _pooled(filters: np.ndarray, buffer: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each filter's strongest response in each chunk, not below 0, and its place in ``buffer``."""
+    pooled, places = [], []
+    for first in range(0, len(buffer) // CHUNK, _CHUNKS_AT_ONCE):
+        part = buffer[first * CHUNK:(first + _CHUNKS_AT_ONCE) * CHUNK + WIDTH - 1].astype(np.intp)
+        size = len(part) - WIDTH + 1
+        responses = filters[0].take(part[:size], axis=0)
+        more = np.empty_like(responses)
+        for i in range(1, WIDTH):
+            responses += filters[i].take(part[i:i + size], axis=0, out=more, mode="clip")  # other modes copy ``out``
+        responses = responses.reshape(-1, CHUNK, FILTERS)
+        best = responses.argmax(axis=1)
+        pooled.append(np.maximum(np.take_along_axis(responses, best[:, None], axis=1)[:, 0], 0))
+        places.append(best + (np.arange(len(best))[:, None] + first) * CHUNK)
+    return np.concatenate(pooled), np.concatenate(places)
 
 
 def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 0) -> ByteNetwork:
@@ -73,13 +80,7 @@ def train(texts: list[bytes], labels: np.ndarray, prior: float, seed: int = 0) -
             own = order[at:at + BATCH]
             buffer, firsts = _chunked([texts[i] for i in own])
             chunk_of, counts = np.repeat(np.arange(len(own)), np.diff(firsts)), np.diff(firsts)
-            pooled, places = [], []
-            for first in range(0, firsts[-1], _CHUNKS_AT_ONCE):
-                part = _pooled(filters, buffer[first * CHUNK:(first + _CHUNKS_AT_ONCE) * CHUNK + WIDTH - 1])
-                best = part.argmax(axis=1)
-                pooled.append(np.take_along_axis(part, best[:, None], axis=1)[:, 0])
-                places.append(best + (np.arange(len(part))[:, None] + first) * CHUNK)
-            pooled, places = np.concatenate(pooled), np.concatenate(places)
+            pooled, places = _pooled(filters, buffer)
             means = np.add.reduceat(pooled, firsts[:-1]) / counts[:, None]
             chances = 1 / (1 + np.exp(-np.clip(means @ values[1] + values[2], -50, 50)))
             error = (chances - labels[own]) / len(own)
