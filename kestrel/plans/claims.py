@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.stats import bias_adjusted_skew, sample_std
 from kestrel.operators import profile, splits
 from kestrel.operators.dedupe import drop_repeated
+from kestrel.operators.encode import correlated_partners
 from kestrel.sources.schemas import CLAIM_CATEGORICALS, CLAIM_CONTINUOUS
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table, write_parquet
@@ -116,6 +117,26 @@ def claims_correlated_pairs(spark: SparkSession, base_dir: str, threshold: float
     return pairs.withColumn("high", F.coalesce(F.abs(F.col("r")) > threshold, F.lit(False)))
 
 
+def claims_prune_correlated(spark: SparkSession, base_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Which continuous columns to drop so that no two kept ones correlate above ``threshold``, and why.
+
+    The columns that the design matrix uses are considered first, so the others give way to them.
+    """
+    pairs = profile.correlation_pairs(kept_train(spark, base_dir), CLAIM_CONTINUOUS)
+    order = KEPT_CONTINUOUS + [c for c in CLAIM_CONTINUOUS if c not in KEPT_CONTINUOUS]
+    partners = correlated_partners(pairs, order, threshold)
+    rows = [(c, c in partners, *partners.get(c, (None, None))) for c in order]
+    return spark.createDataFrame(rows, "column string, dropped boolean, partner string, r double")
+
+
+def run_claims_prune_correlated(spark: SparkSession, base_dir: str, out_dir: str, threshold: float = 0.8) -> list[str]:
+    """Write the clean training and scoring claims without the correlated columns; return those columns."""
+    dropped = [r["column"] for r in claims_prune_correlated(spark, base_dir, threshold).where("dropped").collect()]
+    for name, claims in zip(("train", "test"), kept_claims(spark, base_dir)):
+        write_parquet(claims.drop(*dropped), f"{out_dir}/{name}")
+    return dropped
+
+
 def _level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per column and non-null raw value: row counts in the kept training and scoring claims."""
     return level_counts_from(*kept_claims(spark, base_dir))

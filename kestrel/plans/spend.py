@@ -9,11 +9,12 @@ compare them with the held-out sales channel.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import profile
 from kestrel.operators.quantiles import exact_quantiles
+from kestrel.operators.splits import seeded_positions
 from kestrel.sources.schemas import SPEND_COLUMNS
 from kestrel.session import materialize
 from kestrel.sources.tables import read_table, table_path, write_parquet
@@ -206,14 +207,18 @@ class SpendFit:
         self.inputs = self.flagged.where(F.col("n_flags") == 0).select("customer_id", *LOG_COLUMNS).cache()
         self.means, cov, _ = covariance(self.inputs, LOG_COLUMNS)
         self.values, self.vectors = principal_components(cov)
+        self.projection = materialize(self.inputs.select("customer_id", *self.coordinates()))
+        self.segment_models: dict = {}
+
+    def coordinates(self) -> list[Column]:
+        """A customer's first two principal coordinates, from the log spend columns."""
         dims = []
         for k in range(2):
             expr = F.lit(0.0)
             for c, m, w in zip(LOG_COLUMNS, self.means, self.vectors[k]):
                 expr = expr + (F.col(c) - F.lit(float(m))) * F.lit(float(w))
             dims.append(expr.alias(f"dim{k + 1}"))
-        self.projection = materialize(self.inputs.select("customer_id", *dims))
-        self.segment_models: dict = {}
+        return dims
 
 
 _FITS: dict[tuple, SpendFit] = {}
@@ -273,7 +278,8 @@ def _silhouette_points(df: DataFrame, label_cols: list[str]) -> DataFrame:
 def segment_model(spark: SparkSession, base_dir: str, ks=None, fit: SpendFit | None = None):
     """Fit mixtures for every k, score each by silhouette and pick k (smaller k wins ties).
 
-    Returns the labelled projection, the chosen k, the silhouette table rows and the ordered means.
+    Returns the labelled projection, the chosen k, the silhouette table rows and the mixtures with
+    their components in segment order.
     """
     from kestrel.ml.mixture import assign_components, fit_diagonal_mixtures
     from kestrel.operators.silhouette import mean_silhouette
@@ -285,19 +291,15 @@ def segment_model(spark: SparkSession, base_dir: str, ks=None, fit: SpendFit | N
         return fit.segment_models[cache_key]
     proj = fit.projection
     models = fit_diagonal_mixtures(proj, ["dim1", "dim2"], ks)
+    for model in models.values():
+        order = np.argsort(model["mu"][:, 0], kind="stable")
+        model.update({part: model[part][order] for part in ("w", "mu", "var")})
     labelled = assign_components(proj, ["dim1", "dim2"], models)
-    relabel = {}
-    for k in ks:
-        order = np.argsort(models[k]["mu"][:, 0], kind="stable")
-        relabel[k] = {int(old): new for new, old in enumerate(order)}
-        mapping = F.create_map(*[F.lit(x) for pair in relabel[k].items() for x in pair])
-        labelled = labelled.withColumn(f"component_{k}", mapping[F.col(f"component_{k}")])
     labelled = materialize(labelled)
     scores = mean_silhouette(_silhouette_points(labelled, [f"component_{k}" for k in ks]), len(ks)).collect()
     table = sorted(((ks[r["labeling"]], r["silhouette"]) for r in scores), key=lambda t: t[0])
     best_k = max(table, key=lambda t: (t[1], -t[0]))[0]
-    means = {k: models[k]["mu"][[old for old, _ in sorted(relabel[k].items(), key=lambda t: t[1])]] for k in ks}
-    fit.segment_models[cache_key] = (labelled, best_k, table, means)
+    fit.segment_models[cache_key] = (labelled, best_k, table, models)
     return fit.segment_models[cache_key]
 
 
@@ -309,11 +311,11 @@ def spend_segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_spend_segments(spark: SparkSession, base_dir: str, out_dir: str) -> int:
     """Write the segments, the silhouette per k table and the mixture means per segment."""
-    labelled, best_k, table, means = segment_model(spark, base_dir)
+    labelled, best_k, table, models = segment_model(spark, base_dir)
     write_parquet(labelled.select("customer_id", F.lit(best_k).alias("k"),
                                   F.col(f"component_{best_k}").alias("segment")), f"{out_dir}/segments")
     write_parquet(spark.createDataFrame(table, "k int, silhouette double"), f"{out_dir}/silhouette_by_k")
-    rows = [(k, s, float(m[0]), float(m[1])) for k, mu in means.items() for s, m in enumerate(mu)]
+    rows = [(k, s, float(m[0]), float(m[1])) for k, model in models.items() for s, m in enumerate(model["mu"])]
     write_parquet(spark.createDataFrame(rows, "k int, segment int, dim1 double, dim2 double"), f"{out_dir}/mixture_means")
     return best_k
 
@@ -322,9 +324,9 @@ def spend_segment_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     """Segment centres mapped back to spend units, beside the overall average customer."""
     fit = fit_spend_pca(spark, base_dir)
     means_log, vectors = fit.means, fit.vectors
-    _, best_k, _, means = segment_model(spark, base_dir, fit=fit)
+    _, best_k, _, models = segment_model(spark, base_dir, fit=fit)
     rows = []
-    for s, (d1, d2) in enumerate(means[best_k]):
+    for s, (d1, d2) in enumerate(models[best_k]["mu"]):
         logs = means_log + d1 * vectors[0] + d2 * vectors[1]
         rows.append((f"Segment {s}", *[float(np.exp(v)) for v in logs]))
     centres = spark.createDataFrame(rows, "segment string, " + ", ".join(f"{c} double" for c in SPEND_COLUMNS))
@@ -333,6 +335,33 @@ def spend_segment_centres(spark: SparkSession, base_dir: str) -> DataFrame:
     return centres.unionByName(average).select("segment", *[F.bround(c, 0).alias(c) for c in SPEND_COLUMNS])
 
 
+def spend_test_groups(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame:
+    """Every valid customer's segment, outliers included, with each segment dealt into control and test customers.
+
+    Outliers get the segment that the mixture of the other customers gives them. Within a segment,
+    customers alternate between the arms in a seeded order of their ids.
+    """
+    from kestrel.ml.mixture import assign_components
+
+    fit = fit_spend_pca(spark, base_dir)
+    _, best_k, _, models = segment_model(spark, base_dir, fit=fit)
+    placed = fit.flagged.select("customer_id", (F.col("n_flags") > 0).alias("outlier"), *fit.coordinates())
+    placed = assign_components(placed, ["dim1", "dim2"], {best_k: models[best_k]})
+    segments = materialize(placed.select("customer_id", "outlier", F.col(f"component_{best_k}").alias("segment")))
+    dealt = seeded_positions(segments, "customer_id", f"arm-{seed}", ["segment"], "_pos")
+    arm = F.when(F.col("_pos") % 2 == 0, "control").otherwise("test")
+    return dealt.select("customer_id", "outlier", "segment", arm.alias("arm"))
+
+
+def run_spend_test_groups(spark: SparkSession, base_dir: str, out_dir: str, seed: int = 1) -> str:
+    """Write the groups, and the customers and mean spend of each segment and arm to show that arms are comparable."""
+    groups = materialize(spend_test_groups(spark, base_dir, seed))
+    write_parquet(groups, f"{out_dir}/groups")
+    means = spend_customers(spark, base_dir).join(groups, "customer_id").groupBy("segment", "arm").agg(
+        F.count(F.lit(1)).alias("customers"), *[F.avg(c).alias(c) for c in SPEND_COLUMNS])
+    return write_parquet(means, f"{out_dir}/arms")
+
+
 def spend_channel_silhouette(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silhouette of the held-out sales channel as a grouping of the projected customers."""
     from kestrel.operators.silhouette import mean_silhouette
@@ -386,8 +415,6 @@ def spend_feature_relevance(spark: SparkSession, base_dir: str, seed: int = 42)
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import DecisionTreeRegressor
 
-    from kestrel.operators.splits import seeded_positions
-
     valid = spend_customers(spark, base_dir).select("customer_id", *[F.col(c).cast("double").alias(c) for c in SPEND_COLUMNS])
     n = valid.count()
     n_test = -(-n // 4)
