@@ -268,3 +268,26 @@ def test_fourier_svr_fits_a_smooth_function_per_fold(spark):
     scored = predict_fourier_svr(df, model).toPandas()
     assert np.mean(np.abs(scored["prediction"] - scored["target"])) < 0.15
     assert set(model["betas"]) == {1, 2, 3}
+
+
+def test_fourier_svr_minimises_the_plain_epsilon_loss(spark):
+    from kestrel.ml.kernels import fit_fourier_svr
+
+    rng = np.random.default_rng(29)
+    x = rng.uniform(-2, 2, size=(300, 2))
+    y = np.sin(x[:, 0]) + rng.standard_t(1.5, size=300)  # heavy tails, which a squared loss would chase
+    folds = np.arange(300) % 2 + 1
+    df = spark.createDataFrame([(int(f), [float(v) for v in r], float(t)) for f, r, t in zip(folds, x, y)],
+                               "fold int, features array<double>, target double")
+    model = fit_fourier_svr(df, 2, c=2.0, epsilon=0.1, gamma=0.5, dim=20)
+    z = np.column_stack([np.ones(300), np.sqrt(2 / 20) * np.cos(x @ model["w"] + model["b"])])
+    for fold, beta in model["betas"].items():
+        own, target = z[folds != fold], y[folds != fold]
+
+        def objective(b):
+            return 2.0 * np.maximum(np.abs(target - own @ b) - 0.1, 0).sum() + 0.5 * (b[1:] ** 2).sum()
+
+        # The objective is convex: no way off the optimum may lower it by more than the tolerance.
+        steps = [s * d for s in (1e-2, 1e-1, 1.0) for d in rng.normal(size=(200, 21)) / np.sqrt(21)]
+        steps += [s * sign * d for s in (1e-2, 1e-1) for sign in (1, -1) for d in np.eye(21)]
+        assert min(objective(beta + s) for s in steps) > objective(beta) * (1 - 1e-3)
