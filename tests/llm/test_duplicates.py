@@ -1,4 +1,5 @@
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 
@@ -66,6 +67,35 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_edited_copies_are_linked_with_each_other(spark):
+    # Most copies are similar to a few others only, seldom to the first or last of them.
+    words, edit = prose(11, 400).split(), random.Random(12)
+    texts = []
+    for i in range(3000):
+        copy = list(words)
+        for j, at in enumerate(edit.sample(range(400), 8)):
+            copy[at] = f"edit{i}x{j}"
+        texts.append(" ".join(copy))
+    sets = list(map(shingles, texts))
+    place = {s: i for i, s in enumerate(s for s, n in Counter(s for own in sets for s in own).items() if n > 1)}
+    bits = [sum(1 << place[s] for s in own if s in place) for own in sets]
+    root = list(range(len(texts)))
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a, own in enumerate(bits):
+        for b in range(a):
+            common = (own & bits[b]).bit_count()
+            if 100 * common >= 75 * (len(sets[a]) + len(sets[b]) - common):
+                low, high = sorted((top(a), top(b)))
+                root[high] = low
+    found = dict(near_duplicates(documents(spark, texts)).select("doc_id", "component_id").collect())
+    assert [found[i] for i in range(len(texts))] == [top(i) for i in range(len(texts))]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90)], "a long, b long")
     found = dict(connected_components(links).collect())
