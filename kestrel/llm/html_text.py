@@ -1,6 +1,6 @@
 """Main text of web pages, selected by tag-path ratios.
 
-A page is cut into text blocks, each under a path of block-level tags. Paths that carry much text and
+A page is cut into text blocks, each under a path of block-level tags that tells sections apart. Paths that carry much text and
 punctuation for the number of their blocks hold the article; menus, notices and lists of links do not.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from kestrel.sources.tables import read_table
 
 #: Elements whose content is never part of an article.
-SKIPPED = frozenset("script style noscript template head nav header footer aside form button select textarea "
+SKIPPED = frozenset("script style noscript template head nav header footer aside button select textarea "
                     "iframe object svg canvas dialog menu".split())
 #: Elements that stand inside a line of text.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
@@ -29,6 +29,13 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 _ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 #: Elements whose content is no markup and no text of the page.
 _RAW = frozenset("script style textarea title".split())
+#: Elements that stand inside a section and share its path with others of their kind.
+_PARTS = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption pre blockquote "
+                   "figure figcaption center".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_SECTION = re.compile(r".*#[^/]*")
+#: What a form, or a word that marks an aside, leaves of the score of all that is inside.
+ASIDE_SCORE = 0.25
 #: Elements that hold the article whatever their labels say.
 _WHOLE = frozenset("html body main article".split())
 #: Words in class, id or role that mark what surrounds an article.
@@ -42,11 +49,14 @@ _STOPS = re.compile(r"[.,;:!?…。，！？]")
 
 
 def blocks(page: str) -> list[tuple[str, str, int]]:
-    """The text blocks of a page in order: tag path, text, and characters of it inside links."""
+    """The text blocks of a page in order: tag path, text, and characters of it inside links.
+
+    Sections are numbered in the path (``div#7``), and ``!`` follows those that look like an aside.
+    """
     out: list[tuple[str, str, int]] = []
     stack: list[tuple[str, bool]] = []  # open block elements, and whether their content is skipped
     text: list[str] = []
-    linked, link, at = 0, False, 0
+    linked, link, at, sections = 0, False, 0, 0
 
     def close() -> None:
         nonlocal linked
@@ -74,17 +84,21 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
         close()
         if found[1]:
             link = False
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if re.split("[#!]", stack[i][0])[0] == name), None)
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID:
-            if name in _ENDS_ITSELF and stack and stack[-1][0] == name or stack and stack[-1][0] == "p":
+            if stack and (opened := re.split("[#!]", stack[-1][0])[0]) in ("p", name) and (opened == "p" or name in _ENDS_ITSELF):
                 stack.pop()
             labels = () if name in _WHOLE else _LABEL.findall(found[3])
-            hidden = name in SKIPPED or any(_ASIDE.search(x.strip("\"'")) for x in labels)
+            hidden = name in SKIPPED
+            aside = name == "form" or any(_ASIDE.search(x.strip("\"'")) for x in labels)
             if name in _RAW:
                 end = re.compile(f"</{name}", re.I).search(page, at)
                 at = end.start() if end else len(page)
+            if name not in _PARTS or aside:
+                sections += 1
+                name = f"{name}#{sections}{'!' * aside}"
             stack.append((name, hidden or bool(stack and stack[-1][1])))
     rest = page[at:]
     add(rest if "<" not in rest else re.split(r"<[a-zA-Z/!]", rest, maxsplit=1)[0])
@@ -96,34 +110,49 @@ def article_text(page: str) -> str:
     """The article of one page: selected blocks in page order, joined by one space.
 
     Each path gets two ratios over its blocks: unlinked characters and punctuation marks per block.
-    Both are smoothed with the neighbouring paths in page order, scaled to their largest value and
-    fused by their mean. Blocks are chosen from the best path's container: it is the innermost
-    element that holds most of the score, so that short paragraphs, headings and captions of an
-    article stay. What remains outside is chosen only where its path scores above the threshold.
+    Both are smoothed, so that none is below both of its neighbours in page order, scaled to their
+    largest value and fused by their mean; asides keep a part of it. The section with most text by this score sets the
+    threshold, half its score, for all others. A chosen section stays whole with the sections inside it,
+    but for asides and lists of links, so that short paragraphs and captions remain, and so does a
+    heading right before chosen text.
     """
     found = blocks(page)
     if not found:
         return ""
     paths = list(dict.fromkeys(path for path, _, _ in found))
     index = {path: i for i, path in enumerate(paths)}
-    sums = np.zeros((len(paths), 3))
+    sums, links = np.zeros((len(paths), 3)), np.zeros(len(paths))
     for path, text, linked in found:
         sums[index[path]] += (max(0, len(text) - linked), len(_STOPS.findall(text)) * (2 * linked < len(text)), 1)
+        links[index[path]] += linked
     ratios = sums[:, :2] / sums[:, 2:]
-    padded = np.vstack([ratios[:1], ratios, ratios[-1:]])
-    smooth = (padded[:-2] + 2 * padded[1:-1] + padded[2:]) / 4
+    padded = np.pad(ratios, ((1, 1), (0, 0)))
+    smooth = np.maximum(ratios, np.minimum(padded[:-2], padded[2:]))
     fused = (smooth / np.maximum(smooth.max(axis=0), 1e-9)).mean(axis=1)
-    weight = fused * sums[:, 0]
-    inside: dict[str, float] = {}
-    for path, w in zip(paths, weight):
-        parts = path.split("/")
-        for depth in range(len(parts)):
-            above = "/".join(parts[:depth + 1])
-            inside[above] = inside.get(above, 0.0) + w
-    containers = [p for p, w in inside.items() if 2 * w > weight.sum() and p.rpartition("/")[2] not in _ENDS_ITSELF]
-    best = max(containers, key=lambda p: p.count("/"), default="")
-    threshold = fused.mean() + fused.std()
-    chosen = [f"{p}/".startswith(f"{best}/") or not best or score > threshold for p, score in zip(paths, fused)]
+    score = fused * ASIDE_SCORE ** np.array([path.count("!") for path in paths])
+    sections = [m[0] if (m := _SECTION.match(path)) else "" for path in paths]
+    best, weight = dict.fromkeys(sections, 0.0), dict.fromkeys(sections, 0.0)
+    for section, one, size in zip(sections, score.tolist(), sums[:, 0].tolist()):
+        best[section] = max(best[section], one)
+        weight[section] += one * size
+    main = max(weight, key=weight.get)
+    if not weight[main]:
+        return ""
+    strong = {section for section in best if 2 * best[section] >= best[main]}
+
+    def stays(section: str) -> bool:
+        asides = section.count("!")
+        while section not in strong and "/" in section:
+            section = section.rpartition("/")[0]
+        return section in strong and section.count("!") == asides
+
+    chosen = [stays(section) for section in sections]
+    for i, path in enumerate(paths):
+        if "li" in path.split("/") and 2 * links[i] > sums[i, 0] + links[i]:
+            chosen[i] = False
+    for i in range(len(paths) - 2, -1, -1):
+        if paths[i].rpartition("/")[2] in _HEADINGS and paths[i].count("!") <= paths[i + 1].count("!"):
+            chosen[i] |= chosen[i + 1]
     return " ".join(text for path, text, _ in found if chosen[index[path]])
 
 
