@@ -73,14 +73,20 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def _fences(sketch: DataFrame, by: list[str]) -> DataFrame:
-    """The upper fence of each measure and group from its sketch, and the group's documents."""
+    """The upper fence of each measure and group from its sketch, and the group's documents.
+
+    A second fence, from the median and the first quartile, bounds the usual one: bad documents can't lift it
+    before they are half of a group.
+    """
     below = Window.partitionBy(*by, "measure").orderBy("bin")
     whole = Window.partitionBy(*by, "measure")
     value = F.when(F.col("bin") < 0, 0.0).otherwise(_LEAST * F.pow(F.lit(_GROWTH), F.col("bin") + 0.5))
     ranked = sketch.withColumn("_below", F.sum("n").over(below)).withColumn("_all", F.sum("n").over(whole))
-    quartile = [F.min(F.when(F.col("_below") >= q * F.col("_all"), value)) for q in (0.25, 0.75)]
+    quartile = [F.min(F.when(F.col("_below") >= q * F.col("_all"), value)) for q in (0.25, 0.5, 0.75)]
     margin = F.element_at(F.create_map(*[F.lit(x) for item in MARGINS.items() for x in item]), F.col("measure"))
-    fence = quartile[1] + F.greatest(FENCE * (quartile[1] - quartile[0]), F.first(margin))
+    low, median, high = quartile
+    fence = F.least(high + F.greatest(FENCE * (high - low), F.first(margin)),
+                    median + F.greatest((2 * FENCE + 1) * (median - low), F.first(margin)))
     return ranked.groupBy(*by, "measure").agg(fence.alias("fence"), F.max("_all").alias("docs"))
 
 
