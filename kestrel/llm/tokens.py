@@ -52,7 +52,7 @@ class TextEncoder:
         out = []
         for text in texts:
             words = text.replace("\n", " \n").split(" ")
-            if len(words) == len(text.split()):  # only single spaces and line breaks between words
+            if " ".join(text.split()) == text.replace("\n", " "):  # only single spaces and line breaks between words
                 first = self._look_up(self._exact, words[:1], "")
                 out.append(b"".join(first + self._look_up(self._spaced, words[1:], " ")))
             else:

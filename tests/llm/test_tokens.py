@@ -20,7 +20,8 @@ def plain_ids(name, end):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_whole_text_encoding(name):
-    texts = ["", "a  b", "\n\n\nx  ", "a\t\t  b", "it's 'sup  x", "  ", "a\x1cb \x1c c", " lead", "x\n", "<|endoftext|> y", "Á J̌ ΑΣ"]
+    texts = ["", "a  b", "\n\n\nx  ", "a\t\t  b", "it's 'sup  x", "  ", "a\x1cb \x1c c", " lead", "x\n", "<|endoftext|> y", "Á J̌ ΑΣ",
+             "a\n\n\nb c\u00a0d\u00a0e"]
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokenizer.encode_special_tokens = True
