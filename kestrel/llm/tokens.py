@@ -10,8 +10,10 @@ from functools import lru_cache
 #: Characters that tokenizers treat as white space (the Unicode White_Space property).
 WHITE = "\t-\r \x85\xa0  -     　"
 _UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
-_CACHED_WORDS = 3_000_000
 _CACHED_LENGTH = 64
+#: Bytes of pieces and their ids that a worker keeps, and those that Python needs for each beside them.
+_CACHED_BYTES = 1 << 27
+_ENTRY_BYTES = 200
 
 
 class TextEncoder:
@@ -19,8 +21,8 @@ class TextEncoder:
 
     Pre-tokenizers never join a letter or sign to white space that follows it, so a text can be cut
     before each run of white space and its pieces encoded on their own. The ids of short pieces are
-    kept (and dropped together once there are too many of them), since words repeat. Strings of
-    special tokens inside a text are ordinary text.
+    kept (and dropped together once they take too much memory), since words repeat. Strings of
+    special tokens inside a text become those tokens, as the library does by default.
     """
 
     def __init__(self, path: str):
@@ -28,7 +30,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._held = 0
         self._spaced: dict[str, bytes] = {}
         self._exact: dict[str, bytes] = {}
 
@@ -41,16 +43,19 @@ class TextEncoder:
         texts = [p if p[:1] == "\n" else space + p for p in missing]
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         new = {p: array("I", e.ids).tobytes() for p, e in zip(missing, encoded)}
-        known.update((p, ids) for p, ids in new.items() if len(p) <= _CACHED_LENGTH)
+        kept = {p: ids for p, ids in new.items() if len(p) <= _CACHED_LENGTH}
+        known.update(kept)
+        self._held += sum(_ENTRY_BYTES + len(ids) for ids in kept.values())
         return [new[p] if ids is None else ids for p, ids in zip(pieces, found)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self._spaced) + len(self._exact) > _CACHED_WORDS:
-            self._spaced.clear()
-            self._exact.clear()
         out = []
         for text in texts:
+            if self._held > _CACHED_BYTES:
+                self._spaced.clear()
+                self._exact.clear()
+                self._held = 0
             words = text.replace("\n", " \n").split(" ")
             if " ".join(text.split()) == text.replace("\n", " "):  # only single spaces and line breaks between words
                 first = self._look_up(self._exact, words[:1], "")

@@ -14,17 +14,15 @@ from .samples import documents, odd_texts
 
 def plain_ids(name, end):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return [e.ids + [end] for e in tokenizer.encode_batch([t or "" for t in odd_texts()], add_special_tokens=False)]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_whole_text_encoding(name):
-    texts = ["", "a  b", "\n\n\nx  ", "a\t\t  b", "it's 'sup  x", "  ", "a\x1cb \x1c c", " lead", "x\n", "<|endoftext|> y", "Á J̌ ΑΣ",
+    texts = ["", "a  b", "\n\n\nx  ", "a\t\t  b", "it's 'sup  x", "  ", "a\x1cb \x1c c", " lead", "x\n", "<|endoftext|> y", "a  <|endoftext|>b <|endoftext|>", "a <|startoftext|>\n\n c", "Á J̌ ΑΣ",
              "a\n\n\nb c\u00a0d\u00a0e"]
     encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name))
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     for _ in range(2):  # the second time from its memory
         assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(texts)] == [
             tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
