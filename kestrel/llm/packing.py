@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.llm.tokens import encoder, tokenizer_file
+from kestrel.session import materialize
 from kestrel.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -117,9 +118,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_TOK
 
     An empty table gives no rows. Equal lengths and repeated rows are all placed.
     """
-    pieces = token_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    shards = docs.count() // PIECES_PER_TASK + 1
-    return pack(pieces, shards, capacity)
+    pieces = materialize(token_pieces(docs, tokenizer, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pack(pieces, pieces.count() // PIECES_PER_TASK + 1, capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -105,16 +105,10 @@ def _whole_copies(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["source_id", "size", "n"]].assign(copies=np.array(copies, dtype=np.int64))
 
 
-def with_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with size (words), source_size, target and copies (0 to ``MOST_COPIES``).
-
-    A null text has no words; documents without words are taken once. Which of a source's documents of
-    one size get a further copy is decided by a hash of doc_id and text, so reruns agree and repeated
-    rows are treated alike. All columns of ``docs`` stay; those four names are replaced.
-    """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    drawn = F.xxhash64("doc_id", "text")
-    sizes = materialize(docs.select("source", word_count(F.col("text")).alias("size"), drawn.alias("_drawn")))
+def _dealt(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``_mix`` that holds size, source_size, target and copies."""
+    known = docs.withColumn("_size", word_count(F.col("text"))).withColumn("_drawn", F.xxhash64("doc_id", "text"))
+    sizes = materialize(known.select("source", F.col("_size").alias("size"), "_drawn"))
     targets = materialize(source_targets(sizes))
     named = targets.select(F.col("source").alias("_source"), "source_id", "source_size", "target")
     sizes = sizes.join(named, F.col("source").eqNullSafe(F.col("_source"))).select("source_id", "size", "_drawn")
@@ -123,22 +117,37 @@ def with_copies(docs: DataFrame) -> DataFrame:
     whole = balanced_rates(counts, targets).groupBy("source_id").applyInPandas(
         _whole_copies, "source_id int, size long, n long, copies long")
     quotas = materialize(whole.selectExpr("source_id", "size", "copies div n as _each", "copies % n as _more"))
-    buckets = docs.count() // _ROWS_PER_BUCKET + 1
+    buckets = counts.agg(F.sum("n")).first()[0] or 0
     ranked = with_positions(
         sizes.join(quotas.where("_more > 0"), ["source_id", "size"]), ["_drawn"], by=["source_id", "size"],
-        bucket=F.floor((F.col("_drawn") / 2.0 ** 64 + 0.5) * buckets), small_groups=False)
-    last = ranked.where("pos < _more").groupBy("source_id", "size").agg(F.max("_drawn").alias("_last"))
-    quotas = quotas.join(last, ["source_id", "size"], "left").join(named, "source_id").withColumnRenamed("size", "_size")
-    own = F.col("source").eqNullSafe(F.col("_source")) & (F.col("size") == F.col("_size"))
-    return docs.withColumn("size", word_count(F.col("text"))).join(quotas, own).withColumn(
-        "copies", F.col("_each") + F.coalesce((drawn <= F.col("_last")).cast("long"), F.lit(0))).select(
-        *[docs[c] for c in docs.columns], "size", "source_size", "target", "copies")
+        bucket=F.floor((F.col("_drawn") / 2.0 ** 64 + 0.5) * (buckets // _ROWS_PER_BUCKET + 1)), small_groups=False)
+    # Equal rows share a draw. Of those at the limit, the part that is still due is taken.
+    drawn = ranked.groupBy("source_id", "size", "_drawn").agg(F.avg((F.col("pos") < F.col("_more")).cast("double")).alias("_part"))
+    last = drawn.where("_part > 0").groupBy("source_id", "size").agg(F.max(F.struct("_drawn", "_part")).alias("_last"))
+    quotas = quotas.join(last, ["source_id", "size"], "left").join(named, "source_id").select(
+        "_source", F.col("size").alias("_own_size"), "source_size", "target", "_each", "_last")
+    further = (F.col("_drawn") < F.col("_last._drawn")) | (
+        (F.col("_drawn") == F.col("_last._drawn")) & (F.rand(7) < F.col("_last._part")))
+    copies = F.col("_each") + F.coalesce(further.cast("long"), F.lit(0))
+    mix = F.struct(F.col("_size").alias("size"), quotas["source_size"], quotas["target"], copies.alias("copies"))
+    own = known["source"].eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_own_size"))
+    return known.join(quotas, own).select(*[known[c] for c in docs.columns], mix.alias("_mix"))
+
+
+def with_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with size (words), source_size, target and copies (0 to ``MOST_COPIES``).
+
+    A null text has no words; documents without words are taken once. Which of a source's documents of
+    one size get a further copy is decided by a hash of doc_id and text, so reruns agree. Among rows that
+    are equal in both, a seeded draw decides. All columns of ``docs`` stay, except that those four names are replaced.
+    """
+    return _dealt(docs.drop("size", "source_size", "target", "copies")).select("*", "_mix.*").drop("_mix")
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The mix itself: the rows of ``docs``, each as often as it is taken."""
-    taken = with_copies(docs).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mix itself: the rows of ``docs``, each as often as it is taken, with their columns as they were."""
+    taken = _dealt(docs).where("_mix.copies > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_mix.copies")))).select(*docs.columns)
 
 
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
