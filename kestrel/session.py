@@ -55,7 +55,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_KEY} to a shared folder before running this job")
     folder = tempfile.mkdtemp(prefix="kestrel-ckpt-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
