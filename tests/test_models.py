@@ -225,27 +225,68 @@ def test_held_out_fold_is_never_resampled(spark, small_dir):
     assert all(folds[p] != g and folds[n] != g for g, p, n in synth.values)
 
 
-def test_boosting_loss_falls_and_stops_early(spark):
-    from kestrel.ml.boosting import BoostingParams, fair_objective, fit_boosting, mae_after_exp, predict_boosting
+def _plain_tree(x, grad, hess, depth, params):
+    """Best splits by trying every value, missing rows on either side; returns a function of rows."""
+    def score(g, h):
+        return g * g / (h + params.reg_lambda)
+
+    g, h = grad.sum(), hess.sum()
+    best = (0.0, None)
+    for j in range(x.shape[1] if depth else 0):
+        values, missing = np.unique(x[:, j][~np.isnan(x[:, j])]), np.isnan(x[:, j])
+        for side in [x[:, j] <= t for t in values[:-1]] + [(x[:, j] <= t) | missing for t in values[:-1]] + [missing]:
+            gl, hl = grad[side].sum(), hess[side].sum()
+            if min(hl, h - hl) >= params.min_child_weight:
+                gain = 0.5 * (score(gl, hl) + score(g - gl, h - hl) - score(g, h)) - params.gamma
+                if gain > best[0] + 1e-6:
+                    best = (gain, side)
+    out = np.full(len(x), -g / (h + params.reg_lambda) * params.learning_rate)
+    if best[1] is not None:
+        for side in (best[1], ~best[1]):
+            out[side] = _plain_tree(x[side], grad[side], hess[side], depth - 1, params)
+    return out
+
+
+def test_boosting_equals_plain_trees(spark):
+    from kestrel.ml.boosting import BoostingParams, error_after_exp, fair_objective, fit_boosting
 
     rng = np.random.default_rng(21)
+    x = np.column_stack([rng.integers(0, 12, 400), rng.integers(0, 2, 400), rng.integers(0, 5, 400)]).astype(float)
+    y = 1.0 + 0.2 * x[:, 0] + 0.5 * x[:, 1] * (x[:, 2] > 2) + rng.normal(scale=0.05, size=400)
+    x[rng.random(400) < 0.1, 0] = np.nan
+    fold = np.arange(400) % 2 + 1
+    df = spark.createDataFrame([(i, int(fold[i]), [None if np.isnan(v) else float(v) for v in x[i]], float(y[i])) for i in range(400)],
+                               "row_id long, fold int, features array<double>, label double")
+    params = BoostingParams(rounds=20, learning_rate=0.3, max_depth=3, gamma=0.01)  # goes beyond a refresh
+    model = fit_boosting(df, params, fair_objective(0.7), error_after_exp)
+    for g in (1, 2):
+        fit = fold != g
+        pred, errors = np.full(fit.sum(), y[fit].mean()), []
+        for _ in range(params.rounds):
+            pred = pred + _plain_tree(x[fit], *fair_objective(0.7)(pred, y[fit]), params.max_depth, params)
+            errors.append(error_after_exp(pred, y[fit]).mean())
+        assert np.allclose(model.fit_errors[g], errors, rtol=1e-3)
+
+
+def test_boosting_stops_all_folds_together(spark):
+    from kestrel.ml.boosting import BoostingParams, error_after_exp, fit_boosting, predict_boosting
+
+    rng = np.random.default_rng(22)
     x = rng.uniform(0, 1, size=(600, 3))
-    y = 1.0 + 2.0 * x[:, 0] + 0.5 * (x[:, 1] > 0.5) + rng.normal(scale=0.05, size=600)
-    rows = [(g, i, [float(v) for v in x[i]], float(y[i]), bool(i % 5 == g)) for g in (0, 1) for i in range(600)]
-    df = spark.createDataFrame(rows, "group int, row_id long, features array<double>, label double, is_eval boolean")
-    params = BoostingParams(rounds=40, learning_rate=0.3, max_depth=3, patience=5, base_score=float(y.mean()))
-    trees, model = fit_boosting(df, params, fair_objective(0.7), mae_after_exp)
-    for g in (0, 1):
-        hist = model["info"][g]["history"]
-        assert hist[-1] < hist[0] / 3
-        assert len(trees[g]) == model["info"][g]["best_round"]
-    scored = predict_boosting(df.where(F.col("is_eval")), trees, model).toPandas()
-    assert np.mean(np.abs(scored["prediction"] - scored["label"])) < 0.15
+    y = 1.0 + 2.0 * x[:, 0] + 0.5 * (x[:, 1] > 0.5) + rng.normal(scale=0.3, size=600)
+    df = spark.createDataFrame([(i, i % 3, [float(v) for v in x[i]], float(y[i])) for i in range(600)],
+                               "row_id long, fold int, features array<double>, label double")
+    model = fit_boosting(df, BoostingParams(rounds=80, learning_rate=0.5, patience=6, subsample=0.7, together=True), errors=error_after_exp)
+    mean = np.mean([model.held_out_errors[g] for g in range(3)], axis=0)
+    assert len(mean) == mean.argmin() + 1 + 6 < 80
+    scored = predict_boosting(df.where("fold = 1"), model).toPandas()
+    own = np.array([p[1] for p in scored["predictions"]])
+    assert error_after_exp(own, scored["label"].to_numpy()).mean() == pytest.approx(min(model.held_out_errors[1]))
 
 
 def test_fold_ensemble_scores_exactly_the_test_ids(spark, small_dir):
     from kestrel.plans.claims import claims_ingest
-    from kestrel.plans.claims_models import claims_fold_ensemble
+    from kestrel.plans.claims_models import claims_boosting_rounds, claims_fold_ensemble
 
     submission, per_fold = claims_fold_ensemble(spark, small_dir, rounds=3, patience=2)
     got = submission.toPandas()
@@ -253,6 +294,9 @@ def test_fold_ensemble_scores_exactly_the_test_ids(spark, small_dir):
     assert sorted(got["id"]) == sorted(ids)
     assert (got["loss"] > -200).all()
     assert per_fold.count() == 10
+    rounds = claims_boosting_rounds(spark, small_dir, rounds=4).toPandas()
+    assert rounds["round"].tolist() == [1, 2, 3, 4] and rounds["best"].sum() == 1
+    assert rounds["train_mae"].is_monotonic_decreasing
 
 
 def test_fourier_svr_fits_a_smooth_function_per_fold(spark):
