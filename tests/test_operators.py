@@ -134,6 +134,32 @@ def test_exact_knn_matches_brute_force_with_ties(spark):
         assert mine == want
 
 
+def test_exact_knn_visits_few_cells_and_misses_nothing(spark, monkeypatch):
+    from kestrel.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 40)
+    rng = np.random.default_rng(6)
+    x = np.repeat(rng.uniform(-50, 50, size=(30, 4)), 50, axis=0) + rng.integers(-2, 3, size=(1500, 4))
+    x[:200] = x[0]  # many equal points
+    tags = np.arange(1500) % 3
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], int(tags[i])) for i in range(1500)], "pid long, features array<double>, fold int")
+    queries = df.withColumnRenamed("pid", "qid")
+    distances = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distances, np.inf)
+    for options, served in (({}, np.ones((1500, 1500), bool)), ({"match_by": "fold"}, tags[:, None] == tags),
+                            ({"separate_by": "fold"}, tags[:, None] != tags)):
+        found = exact_knn(queries, df, 4, exclude_self=True, block_rows=64, **options).toPandas().sort_values(["qid", "rank"])
+        allowed = np.where(served, distances, np.inf)
+        expected = np.argsort(allowed, axis=1, kind="stable")[:, :4]
+        assert (found["pid"].to_numpy().reshape(-1, 4) == expected).all()
+        assert np.allclose(found["distance"].to_numpy().reshape(-1, 4), np.take_along_axis(allowed, expected, axis=1))
+    placed, cells = neighbors.find_cells(df.select("pid", "features", F.lit(0).cast("long").alias("tag")), 5)
+    visited = neighbors.visits(queries.select("qid", "features", F.lit(0).cast("long").alias("tag")), cells, 5, False)
+    assert len(cells.pivots) > 15
+    assert visited.agg(F.avg(F.size("cells"))).first()[0] < 0.35 * len(cells.pivots)
+    assert exact_knn(queries, df.limit(0), 4).count() == 0
+
+
 def test_exact_knn_can_exclude_the_row_itself(spark):
     pts = [(i, [float(i), 0.0]) for i in range(10)]
     df = spark.createDataFrame(pts, "id long, features array<double>")
