@@ -21,7 +21,7 @@ from kestrel.sources.tables import read_table
 SKIPPED = frozenset("script style noscript template head nav header footer aside button select textarea "
                     "iframe object svg canvas dialog menu".split())
 #: Elements that stand inside a line of text.
-INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
+INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q rp rt ruby s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -32,6 +32,8 @@ _RAW = frozenset("script style textarea title".split())
 #: Elements that stand inside a section and share its path with others of their kind.
 _PARTS = frozenset("html body p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption pre blockquote "
                    "figure figcaption center".split())
+#: Elements that may stand in a page's head; any other one ends it.
+_IN_HEAD = frozenset("title meta link base style script noscript template".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SECTION = re.compile(r".*#[^/]*")
 #: What a form, or a word that marks an aside, leaves of the score of all that is inside.
@@ -43,7 +45,10 @@ _ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|"
     r"nav\w*|newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|"
     r"widget|contentinfo|complementary)(?:$|[\s_-])", re.I)
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?][^>]*>", re.S)
+#: The rest of a tag, where a quote opens a value only after ``=``, and the same without regard to quotes.
+_REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+>")
+_PLAIN_REST = re.compile(r"[^>]*+>")
 _LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _STOPS = re.compile(r"[.,;:!?…。，！？]")
 
@@ -72,12 +77,21 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             text.append(piece)
             linked += len(piece) * link
 
+    rest_of_tag = _REST
     while found := _MARKUP.search(page, at):
         add(page[at:found.start()])
         at = found.end()
         name = (found[2] or "").lower()
         if not name:
             continue
+        tail = rest_of_tag.match(page, at)
+        if not tail:  # a quote that is never closed
+            rest_of_tag = _PLAIN_REST
+            tail = rest_of_tag.match(page, at)
+        if not tail:  # the page ends inside a tag
+            at = len(page)
+            break
+        at = tail.end()
         if name in INLINE:
             link = not found[1] if name == "a" else link
             continue
@@ -88,9 +102,11 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
             if depth is not None:
                 del stack[depth:]
         elif name not in VOID:
+            if stack and name not in _IN_HEAD and stack[-1][0].startswith("head#"):
+                stack.pop()
             if stack and (opened := re.split("[#!]", stack[-1][0])[0]) in ("p", name) and (opened == "p" or name in _ENDS_ITSELF):
                 stack.pop()
-            labels = () if name in _WHOLE else _LABEL.findall(found[3])
+            labels = () if name in _WHOLE else _LABEL.findall(tail[0])
             hidden = name in SKIPPED
             aside = name == "form" or any(_ASIDE.search(x.strip("\"'")) for x in labels)
             if name in _RAW:
@@ -100,8 +116,7 @@ def blocks(page: str) -> list[tuple[str, str, int]]:
                 sections += 1
                 name = f"{name}#{sections}{'!' * aside}"
             stack.append((name, hidden or bool(stack and stack[-1][1])))
-    rest = page[at:]
-    add(rest if "<" not in rest else re.split(r"<[a-zA-Z/!]", rest, maxsplit=1)[0])
+    add(page[at:])
     close()
     return out
 
@@ -111,8 +126,9 @@ def article_text(page: str) -> str:
 
     Each path gets two ratios over its blocks: unlinked characters and punctuation marks per block.
     Both are smoothed, so that none is below both of its neighbours in page order, scaled to their
-    largest value and fused by their mean; asides keep a part of it. The section with most text by this score sets the
-    threshold, half its score, for all others. A chosen section stays whole with the sections inside it,
+    largest value and fused by their mean; asides keep a part of it. The main section is the one that is best by
+    this score and the square root of its length, and an aside only where nothing else holds prose. Half its score
+    is the threshold for all others. A chosen section stays whole with the sections inside it,
     but for asides and lists of links, so that short paragraphs and captions remain, and so does a
     heading right before chosen text.
     """
@@ -131,13 +147,16 @@ def article_text(page: str) -> str:
     fused = (smooth / np.maximum(smooth.max(axis=0), 1e-9)).mean(axis=1)
     score = fused * ASIDE_SCORE ** np.array([path.count("!") for path in paths])
     sections = [m[0] if (m := _SECTION.match(path)) else "" for path in paths]
-    best, weight = dict.fromkeys(sections, 0.0), dict.fromkeys(sections, 0.0)
-    for section, one, size in zip(sections, score.tolist(), sums[:, 0].tolist()):
+    best, weight, length, stops = (dict.fromkeys(sections, 0.0) for _ in range(4))
+    for section, one, (size, marks, _) in zip(sections, score.tolist(), sums.tolist()):
         best[section] = max(best[section], one)
         weight[section] += one * size
-    main = max(weight, key=weight.get)
-    if not weight[main]:
+        length[section] += size
+        stops[section] += marks
+    if not any(weight.values()):
         return ""
+    prose = [section for section in weight if "!" not in section and stops[section]] or weight
+    main = max(prose, key=lambda section: weight[section] / max(1.0, length[section]) ** 0.5)
     strong = {section for section in best if 2 * best[section] >= best[main]}
 
     def stays(section: str) -> bool:
