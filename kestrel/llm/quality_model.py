@@ -20,6 +20,8 @@ from kestrel.sources.tables import read_table
 WIDTH, FILTERS, CHUNK = 6, 16, 512
 #: Labelled documents of each class that the network is trained on, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 1500
+#: Bytes of the longest text that is used for training; the driver holds all of them.
+TRAINING_BYTES = 1 << 16
 EPOCHS, BATCH, STEP = 12, 32, 0.02
 _CHUNKS_AT_ONCE = 64
 
@@ -108,7 +110,7 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ByteNetwork:
-    """Train on up to ``documents`` whole texts of each label among those that aren't held out.
+    """Train on up to ``documents`` whole texts of each label among those that aren't held out or very long.
 
     Rows without a label, doc_id or text are passed over. Unless both labels occur, every text gets the
     share of label 1 as its score, or 0.5 where there are no labels.
@@ -117,7 +119,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, documents: int = TRAIN
         "quality in (0, 1) and doc_id is not null").where(~held_out(F.col("doc_id"))).distinct()
     counts = {q: n for q, n in known.groupBy("quality").count().collect()}
     prior = counts.get(1, 0) / sum(counts.values()) if counts else 0.5
-    texts = docs.where("text is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.where(F.octet_length("text") <= TRAINING_BYTES).select("doc_id", F.col("text").cast("binary").alias("text"))
     picked = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents) for q in (0, 1)]
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "doc_id").select("doc_id", "quality", "text").collect()
     rows.sort()
