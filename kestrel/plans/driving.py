@@ -319,7 +319,7 @@ CLEAN_STEPS_SQL = (
     f"FROM (SELECT *, {_TRIM_LOWER} AS a FROM (SELECT DISTINCT ON (step_id) * FROM drive_steps)) "
     "WHERE a IN ('none', 'forward', 'left', 'right') AND reward IS NOT NULL"
 )
-_VIOLATION_SQL = (
+VIOLATION_SQL = (
     "CASE WHEN action IN ('forward', 'left') AND light = 'red' AND (lc = 'forward' OR rc = 'forward') THEN 4 "
     "WHEN action = 'left' AND light = 'red' AND oncoming = 'right' THEN 4 "
     "WHEN action IN ('forward', 'left') AND light = 'red' THEN 2 "
@@ -327,7 +327,7 @@ _VIOLATION_SQL = (
     "WHEN action = 'right' AND light = 'red' AND lc = 'forward' THEN 3 "
     "WHEN action = 'none' AND light = 'green' AND oncoming <> 'left' THEN 1 ELSE 0 END"
 )
-_AUDITED = f"s AS ({CLEAN_STEPS_SQL}), a AS (SELECT *, ({_VIOLATION_SQL})::INTEGER AS violation FROM s)"
+_AUDITED = f"s AS ({CLEAN_STEPS_SQL}), a AS (SELECT *, ({VIOLATION_SQL})::INTEGER AS violation FROM s)"
 
 STEP_LOG_INGEST_SQL = f"SELECT step_id, run_id, testing, trial, t, action, reward FROM ({CLEAN_STEPS_SQL})"
 STEP_AUDIT_SQL = f"WITH {_AUDITED} SELECT step_id, violation FROM a"

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions import rules
+from kestrel.operators.positions import with_positions
 from kestrel.plans import driving, trials
+from kestrel.session import materialize
 from kestrel.sources.tables import write_parquet
 
 SETTINGS = ["mode", "alpha", "decay"]
@@ -100,3 +102,68 @@ def compared_settings(trial_rows: DataFrame) -> DataFrame:
 def driving_configuration_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Learning settings of all logged runs, compared by success and violations in testing."""
     return compared_settings(all_trials(spark, base_dir))
+
+
+def outcomes(steps: DataFrame) -> DataFrame:
+    """Per state and action: the logged situations with that state, and what the action does in them.
+
+    Counts of broken rules and accidents, and the sum of rewards without a time penalty. The car on the
+    right is part of a situation, but not of a state.
+    """
+    situations = steps.groupBy(*driving.STATE, "right").agg(F.count(F.lit(1)).alias("n"))
+    tried = situations.withColumn("action", F.explode(F.array(*[F.lit(a) for a in rules.ACTIONS])))
+    tried = tried.withColumn("violation", rules.violation()).withColumn(
+        "reward", rules.rule_reward("violation", "action", "waypoint", "light", F.lit(0), F.lit(None).cast("int")))
+    return tried.groupBy(*driving.STATE, "action").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("violation") > 0, F.col("n")).otherwise(0)).alias("bad"),
+        F.sum(F.when(F.col("violation") > 2, F.col("n")).otherwise(0)).alias("accidents"),
+        F.sum(F.col("n") * F.col("reward")).alias("reward"))
+
+
+def replayed(policies: DataFrame, met: DataFrame) -> DataFrame:
+    """Expected rates and reward of each run's policy over all situations of ``met`` (see :func:`outcomes`).
+
+    In a state that a policy doesn't know, each action is as likely. That part is the same for all runs, so it
+    is summed once, and a run only corrects it for the states it knows.
+    """
+    sums = ["n", "bad", "accidents", "reward"]
+    unaware = met.groupBy(*driving.STATE).agg(*[F.avg(c).alias(f"_{c}") for c in sums])
+    overall = unaware.agg(*[F.sum(f"_{c}").alias(f"all_{c}") for c in sums])  # one row
+    choices = policies.select("run_id", *driving.STATE, F.explode("best_actions").alias("action"))
+    chosen = choices.join(met, [*driving.STATE, "action"]).groupBy("run_id", *driving.STATE).agg(
+        *[F.avg(c).alias(c) for c in sums]).join(unaware, driving.STATE)
+    known = chosen.groupBy("run_id").agg(F.sum("n").alias("known"), *[F.sum(F.col(c) - F.col(f"_{c}")).alias(c) for c in sums[1:]])
+    every = policies.select("run_id").distinct().join(known, "run_id", "left").join(F.broadcast(overall))
+
+    def share(name: str) -> Column:
+        return (F.col(f"all_{name}") + F.coalesce(name, F.lit(0.0))) / F.col("all_n")
+
+    return every.select("run_id", (1 - F.coalesce("known", F.lit(0.0)) / F.col("all_n")).alias("unseen_rate"),
+                        share("bad").alias("bad_rate"), share("accidents").alias("accident_rate"), share("reward").alias("mean_reward"))
+
+
+def driving_policy_replay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every learned policy driven through all logged situations, the best reward per situation first."""
+    steps = driving.clean_steps(spark, base_dir)
+    scores = replayed(driving.greedy_from(driving.action_values_from(steps)), outcomes(steps))
+    listed = materialize(scores.withColumn("_order", -F.round("mean_reward", 6)))
+    return with_positions(listed, ["_order", "run_id"]).select(
+        *scores.columns, (F.col("pos") + 1).cast("int").alias("rank"))
+
+
+_REPLAYED = "['none', 'forward', 'left', 'right']"
+DRIVING_POLICY_REPLAY_SQL = (
+    f"WITH p AS ({driving.GREEDY_POLICY_SQL}), s AS ({driving.CLEAN_STEPS_SQL}), runs AS (SELECT DISTINCT run_id FROM p), "
+    f"m AS (SELECT runs.run_id, s.waypoint, s.light, s.oncoming, s.lc, s.rc, p.run_id IS NULL AS unseen, "
+    f"1.0::DOUBLE / len(coalesce(best_actions, {_REPLAYED})) AS share, unnest(coalesce(best_actions, {_REPLAYED})) AS action "
+    "FROM runs CROSS JOIN s LEFT JOIN p ON p.run_id = runs.run_id AND p.waypoint = s.waypoint AND p.light = s.light "
+    "AND p.oncoming = s.oncoming AND p.\"left\" = s.lc), "
+    f"v AS (SELECT *, {driving.VIOLATION_SQL} AS violation FROM m), "
+    "r AS (SELECT *, CASE violation WHEN 0 THEN CASE WHEN action = waypoint OR (action = 'none' AND light = 'red') THEN 2 ELSE 1 END "
+    "WHEN 1 THEN -5 WHEN 2 THEN -10 WHEN 3 THEN -20 ELSE -40 END AS reward FROM v), "
+    "t AS (SELECT run_id, sum(CASE WHEN unseen THEN share ELSE 0 END) / sum(share) AS unseen_rate, "
+    "sum(CASE WHEN violation > 0 THEN share ELSE 0 END) / sum(share) AS bad_rate, "
+    "sum(CASE WHEN violation > 2 THEN share ELSE 0 END) / sum(share) AS accident_rate, "
+    "sum(share * reward) / sum(share) AS mean_reward FROM r GROUP BY run_id) "
+    "SELECT *, row_number() OVER (ORDER BY round(mean_reward, 6) DESC, run_id)::INTEGER AS rank FROM t"
+)
