@@ -24,8 +24,11 @@ SYMBOLS = b"#*$%&|<>"
 FENCE = 3.0
 #: ... and than this, so that a uniform source doesn't fail documents for trifles.
 MARGINS = {"symbol_share": 0.05, "repeated_line_share": 0.3, "repeated_word_share": 0.3, "word_length": 4.0}
-#: The language's thresholds count as much as this many documents of a source.
-LANGUAGE_WEIGHT = 200
+#: The language's share in a source's thresholds, whatever the source's size.
+LANGUAGE_SHARE = 0.25
+#: Of a source's fence and its language's, the higher one counts as at most this many times the lower one. So
+#: neither a source full of junk nor a language of very mixed sources lifts the threshold far.
+MOST_APART = 3.0
 _GROWTH = 1.02  # a quantile is off by at most 1%
 _LEAST = 1e-4
 
@@ -73,7 +76,7 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def _fences(sketch: DataFrame, by: list[str]) -> DataFrame:
-    """The upper fence of each measure and group from its sketch, and the group's documents.
+    """The upper fence of each measure and group from its sketch.
 
     A second fence, from the median and the first quartile, bounds the usual one: bad documents can't lift it
     before they are half of a group.
@@ -87,7 +90,7 @@ def _fences(sketch: DataFrame, by: list[str]) -> DataFrame:
     low, median, high = quartile
     fence = F.least(high + F.greatest(FENCE * (high - low), F.first(margin)),
                     median + F.greatest((2 * FENCE + 1) * (median - low), F.first(margin)))
-    return ranked.groupBy(*by, "measure").agg(fence.alias("fence"), F.max("_all").alias("docs"))
+    return ranked.groupBy(*by, "measure").agg(fence.alias("fence"))
 
 
 def thresholds(counts: DataFrame) -> DataFrame:
@@ -103,7 +106,9 @@ def thresholds(counts: DataFrame) -> DataFrame:
     language = _fences(sketches.groupBy("lang", "measure", "bin").agg(F.sum("n").alias("n")), ["lang"]).select(
         F.col("lang").alias("_lang"), F.col("measure").alias("_measure"), F.col("fence").alias("_fence"))
     both = own.join(language, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_measure")))
-    blended = (F.col("docs") * F.col("fence") + LANGUAGE_WEIGHT * F.col("_fence")) / (F.col("docs") + LANGUAGE_WEIGHT)
+    source_part = F.least(F.col("fence"), MOST_APART * F.col("_fence"))
+    language_part = F.least(F.col("_fence"), MOST_APART * F.col("fence"))
+    blended = (1 - LANGUAGE_SHARE) * source_part + LANGUAGE_SHARE * language_part
     return both.groupBy("lang", "source").agg(*[
         F.max(F.when(F.col("measure") == k, blended)).alias(f"most_{k}") for k in MARGINS])
 
