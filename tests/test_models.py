@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from kestrel.ml.linear import gram_statistics, lasso_from_gram, ols_from_gram, ridge_from_gram
 from kestrel.ml.mixture import fit_diagonal_mixtures
 from kestrel.ml.pca import covariance, principal_components
-from kestrel.operators.silhouette import mean_silhouette
+from kestrel.operators.silhouette import mean_silhouette, parts_of, silhouettes
 from kestrel.plans import claims, spend, students
 
 
@@ -80,6 +80,15 @@ def test_pca_basis_is_orthonormal_and_matches_numpy(spark, sf_dir):
     assert sum(r["variance_ratio"] for r in table) == pytest.approx(1.0, abs=1e-3)
 
 
+def test_silhouette_copies_rows_no_more_often_in_larger_tables(spark):
+    assert parts_of(400_000) == parts_of(2_400_000)
+    rng = np.random.default_rng(3)
+    df = spark.createDataFrame([(i, rng.normal(0, 1, 2).tolist(), [i % 3, i % 2]) for i in range(300)],
+                               "id long, features array<double>, labels array<int>")
+    whole, cut = ({(r["id"], r["labeling"]): r["s"] for r in silhouettes(df, 2, rows).collect()} for rows in (300, 7))
+    assert len(whole) == 600 and cut == pytest.approx(whole)
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     pts = np.vstack([rng.normal(0, 1, (40, 2)), rng.normal(4, 1, (30, 2))])
