@@ -1,5 +1,7 @@
 """Fitted models against exact NumPy references and invariants."""
 
+import tempfile
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,8 +9,9 @@ from pyspark.sql import functions as F
 from kestrel.ml.linear import gram_statistics, lasso_from_gram, ols_from_gram, ridge_from_gram
 from kestrel.ml.mixture import fit_diagonal_mixtures
 from kestrel.ml.pca import covariance, principal_components
-from kestrel.operators.silhouette import mean_silhouette, parts_of, silhouettes
+from kestrel.operators.silhouette import BLOCK_ROWS, mean_silhouette, parts_of, silhouettes
 from kestrel.plans import claims, spend, students
+from kestrel.sources.schemas import SCHEMAS
 
 
 def _data(spark, n=400, p=3, seed=0):
@@ -89,6 +92,18 @@ def test_silhouette_copies_rows_no_more_often_in_larger_tables(spark):
     assert len(whole) == 600 and cut == pytest.approx(whole)
 
 
+def test_channel_silhouette_covers_all_projected_customers(spark):
+    """Made-up customers, enough for several parts."""
+    rng = np.random.default_rng(4)
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    schema = SCHEMAS["wholesale_spend"]
+    rows = [tuple(i if f.name == "customer_id" else 1 + i % 2 if f.name in ("Channel", "Region") else int(rng.integers(100, 9000))
+                  for f in schema) for i in range(5000)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{base}/wholesale_spend.parquet")
+    found = spend.spend_channel_silhouette(spark, base).first()
+    assert found["n"] == spend.spend_pca_projection(spark, base).count() > BLOCK_ROWS
+
+
 def test_silhouette_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     pts = np.vstack([rng.normal(0, 1, (40, 2)), rng.normal(4, 1, (30, 2))])
