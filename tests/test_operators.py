@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -160,6 +161,20 @@ def test_exact_knn_visits_few_cells_and_misses_nothing(spark, monkeypatch):
     assert exact_knn(queries, df.limit(0), 4).count() == 0
 
 
+def test_exact_knn_sends_queries_once_to_a_region_of_many_cells(spark, monkeypatch):
+    from kestrel.operators import neighbors
+
+    def copies(*_):
+        return lambda queries, points: pa.table({"qid": queries["qid"], "tag": queries["tag"], "pid": queries["qid"],
+                                                 "distance": np.zeros(len(queries))})
+
+    monkeypatch.setattr(neighbors, "CELL_ROWS", 10)
+    monkeypatch.setattr(neighbors, "_nearest_k", copies)
+    x = np.random.default_rng(7).normal(size=(600, 20))  # without groups, so every cell has to be visited
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "pid long, features array<double>")
+    assert exact_knn(df.withColumnRenamed("pid", "qid"), df, 50).count() == 600
+
+
 def test_exact_knn_can_exclude_the_row_itself(spark):
     pts = [(i, [float(i), 0.0]) for i in range(10)]
     df = spark.createDataFrame(pts, "id long, features array<double>")
