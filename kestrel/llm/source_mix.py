@@ -26,6 +26,8 @@ MOST_COPIES = 2
 _TOLERANCE = 1e-6
 _MOST_STEPS = 60
 _ROWS_PER_BUCKET = 100_000
+#: Quotas (rows per source and size) up to which every task gets all of them, so that texts stay where they are.
+_BROADCAST_QUOTAS = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -117,10 +119,11 @@ def _dealt(docs: DataFrame) -> DataFrame:
     whole = balanced_rates(counts, targets).groupBy("source_id").applyInPandas(
         _whole_copies, "source_id int, size long, n long, copies long")
     quotas = materialize(whole.selectExpr("source_id", "size", "copies div n as _each", "copies % n as _more"))
-    buckets = counts.agg(F.sum("n")).first()[0] or 0
+    rows, groups = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    near = F.broadcast if groups <= _BROADCAST_QUOTAS else lambda table: table
     ranked = with_positions(
-        sizes.join(quotas.where("_more > 0"), ["source_id", "size"]), ["_drawn"], by=["source_id", "size"],
-        bucket=F.floor((F.col("_drawn") / 2.0 ** 64 + 0.5) * (buckets // _ROWS_PER_BUCKET + 1)), small_groups=False)
+        sizes.join(near(quotas.where("_more > 0")), ["source_id", "size"]), ["_drawn"], by=["source_id", "size"],
+        bucket=F.floor((F.col("_drawn") / 2.0 ** 64 + 0.5) * (rows // _ROWS_PER_BUCKET + 1)), small_groups=False)
     # Equal rows share a draw. Of those at the limit, the part that is still due is taken.
     drawn = ranked.groupBy("source_id", "size", "_drawn").agg(F.avg((F.col("pos") < F.col("_more")).cast("double")).alias("_part"))
     last = drawn.where("_part > 0").groupBy("source_id", "size").agg(F.max(F.struct("_drawn", "_part")).alias("_last"))
@@ -131,7 +134,7 @@ def _dealt(docs: DataFrame) -> DataFrame:
     copies = F.col("_each") + F.coalesce(further.cast("long"), F.lit(0))
     mix = F.struct(F.col("_size").alias("size"), quotas["source_size"], quotas["target"], copies.alias("copies"))
     own = known["source"].eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_own_size"))
-    return known.join(quotas, own).select(*[known[c] for c in docs.columns], mix.alias("_mix"))
+    return known.join(near(quotas), own).select(*[known[c] for c in docs.columns], mix.alias("_mix"))
 
 
 def with_copies(docs: DataFrame) -> DataFrame:
