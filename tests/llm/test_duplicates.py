@@ -5,8 +5,9 @@ import numpy as np
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.exact_duplicates import BASES, PRIMES, combine, exact_duplicates, fingerprints, without_duplicates
-from kestrel.llm.near_duplicates import near_duplicates, without_near_duplicates
+from kestrel.llm.near_duplicates import member_texts, near_duplicates, without_near_duplicates
 from kestrel.llm.repeated_spans import SPAN_BYTES, without_repeats
+from kestrel.session import materialize
 
 from .samples import documents, odd_texts, prose
 
@@ -130,3 +131,10 @@ def test_repeated_spans_without_unique_ids(spark):
     rows = without_repeats(documents(spark, [text], [(0, text), (None, text)])).collect()
     assert sorted((r.doc_id is None, r.n_removed) for r in rows) == [(False, len(text)), (False, len(text)), (True, 0)]
     assert without_repeats(documents(spark).limit(0)).count() == 0
+
+
+def test_texts_of_members_are_found_without_a_shuffle(spark):
+    docs = documents(spark, extra=[(None, "a b"), (7, "again")])
+    texts = member_texts(docs, materialize(spark.createDataFrame([(7, 1), (7, 2), (3, 1)], "doc_id long, component long")))
+    assert "Exchange hashpartitioning" not in texts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in texts.collect()) == [3, 7, 7]
