@@ -1,6 +1,7 @@
 """Operators on small frames built here, including odd rows (nulls, ties, repeats, constants)."""
 
 import math
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +176,30 @@ def test_exact_knn_sends_queries_once_to_a_region_of_many_cells(spark, monkeypat
     assert exact_knn(df.withColumnRenamed("pid", "qid"), df, 50).count() == 600
 
 
+def test_exact_knn_sends_queries_only_where_nearer_points_can_be(spark, monkeypatch, tmp_path):
+    from kestrel.operators import neighbors
+
+    search = neighbors._nearest_k
+
+    def counting(*options):
+        run = search(*options)
+
+        def counted(queries, points):
+            (tmp_path / uuid.uuid4().hex).write_text(str(len(queries)))
+            return run(queries, points)
+
+        return counted
+
+    monkeypatch.setattr(neighbors, "_nearest_k", counting)
+    x = np.random.default_rng(8).uniform(size=(2000, 3))
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)], "pid long, features array<double>")
+    found = exact_knn(df.withColumnRenamed("pid", "qid"), df, 1, exclude_self=True, block_rows=200).toPandas().sort_values("qid")
+    distances = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(distances, np.inf)
+    assert (found["pid"].to_numpy() == distances.argmin(axis=1)).all()
+    assert sum(int(file.read_text()) for file in tmp_path.iterdir()) < 4 * len(x)
+
+
 def test_exact_knn_can_exclude_the_row_itself(spark):
     pts = [(i, [float(i), 0.0]) for i in range(10)]
     df = spark.createDataFrame(pts, "id long, features array<double>")
