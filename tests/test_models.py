@@ -85,6 +85,7 @@ def test_pca_basis_is_orthonormal_and_matches_numpy(spark, sf_dir):
 
 def test_silhouette_copies_rows_no_more_often_in_larger_tables(spark):
     assert parts_of(400_000) == parts_of(2_400_000)
+    assert sum(parts_of(2_400_000)) <= 20
     rng = np.random.default_rng(3)
     df = spark.createDataFrame([(i, rng.normal(0, 1, 2).tolist(), [i % 3, i % 2]) for i in range(300)],
                                "id long, features array<double>, labels array<int>")
